@@ -29,11 +29,12 @@ def blank_to_null(col: Column) -> Column:
 def _fold_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters, built by a rule.
 
-    Every code point from U+00C0 to U+024F whose canonical decomposition starts
-    with an ASCII letter maps to that letter; the rest are left alone.
+    Every code point of the Latin-1 Supplement, Latin Extended-A and -B and
+    Latin Extended Additional blocks whose canonical decomposition starts with
+    an ASCII letter maps to that letter; the rest are left alone.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
