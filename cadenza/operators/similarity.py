@@ -12,8 +12,6 @@ and each candidate is then verified exactly with array intersection.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,28 +21,34 @@ def repertoires(recordings: DataFrame) -> DataFrame:
     return recordings.select("artist_id", "standard_slug").filter(F.col("artist_id").isNotNull()).distinct()
 
 
-def _prefix_pairs(rep: DataFrame, prefix_len: Column) -> DataFrame:
-    """Candidate pairs (artist_a < artist_b) sharing a standard within both prefixes.
-
-    `rep` has artist_id, standard_slug and size (the artist's repertoire size);
-    `prefix_len` is evaluated per artist.
-    """
+def ordered_repertoires(rep: DataFrame) -> DataFrame:
+    """Repertoire rows with the artist's repertoire size and each standard's
+    place (`ord`, from 1) in the artist's repertoire under the global order
+    rarest standard first (ties by slug)."""
+    sizes = rep.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size"))
     freq = rep.groupBy("standard_slug").agg(F.count(F.lit(1)).alias("df"))
+    # One artist's repertoire is at most the number of standards, so this
+    # window's largest partition is bounded by the catalogue, not the data.
     w = Window.partitionBy("artist_id").orderBy("df", "standard_slug")
-    prefixed = (
-        rep.join(freq, "standard_slug")
-        .withColumn("ord", F.row_number().over(w))
-        .filter(F.col("ord") <= prefix_len)
-        .select("artist_id", "standard_slug")
-    )
+    return rep.join(sizes, "artist_id").join(freq, "standard_slug").withColumn("ord", F.row_number().over(w))
+
+
+def repertoire_sets(rep: DataFrame) -> DataFrame:
+    """artist_id and the array of its standards."""
+    return rep.groupBy("artist_id").agg(F.collect_set("standard_slug").alias("r"))
+
+
+def candidate_pairs(ordered: DataFrame, prefix_len: Column) -> DataFrame:
+    """Pairs (artist_a < artist_b) sharing a standard within both prefixes;
+    `prefix_len` is evaluated per artist over `ordered`'s columns."""
+    prefixed = ordered.filter(F.col("ord") <= prefix_len).select("artist_id", "standard_slug")
     a = prefixed.select(F.col("artist_id").alias("artist_a"), "standard_slug")
     b = prefixed.select(F.col("artist_id").alias("artist_b"), "standard_slug")
     return a.join(b, "standard_slug").filter(F.col("artist_a") < F.col("artist_b")).select("artist_a", "artist_b").distinct()
 
 
-def _verify(pairs: DataFrame, rep: DataFrame) -> DataFrame:
-    """Exact shared count and sizes of candidate pairs."""
-    sets = rep.groupBy("artist_id").agg(F.collect_set("standard_slug").alias("r"))
+def verify_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Exact shared count and repertoire sizes of candidate pairs."""
     sa = sets.select(F.col("artist_id").alias("artist_a"), F.col("r").alias("ra"))
     sb = sets.select(F.col("artist_id").alias("artist_b"), F.col("r").alias("rb"))
     return (
@@ -60,33 +64,49 @@ def _verify(pairs: DataFrame, rep: DataFrame) -> DataFrame:
     )
 
 
-def _with_sizes(rep: DataFrame) -> DataFrame:
-    sizes = rep.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size"))
-    return rep.join(sizes, "artist_id")
+def pairs_sharing_at_least(rep: DataFrame, t: int, ordered: DataFrame | None = None, sets: DataFrame | None = None) -> DataFrame:
+    """All artist pairs sharing at least `t` standards, with exact counts."""
+    ordered = ordered if ordered is not None else ordered_repertoires(rep)
+    sets = sets if sets is not None else repertoire_sets(rep)
+    candidates = candidate_pairs(ordered.filter(F.col("size") >= t), F.col("size") - t + 1)
+    return verify_pairs(candidates, sets).filter(F.col("shared") >= t)
 
 
-def pairs_sharing_at_least(rep: DataFrame, t: int) -> DataFrame:
-    """All artist pairs sharing at least `t` standards, with exact counts."""
-    sized = _with_sizes(rep).filter(F.col("size") >= t)
-    candidates = _prefix_pairs(sized, F.col("size") - t + 1)
-    return _verify(candidates, rep).filter(F.col("shared") >= t)
+def overlap_upper_bound(rep: DataFrame, k: int) -> int:
+    """An upper bound on the k-th largest pairwise overlap.
+
+    A pair shares at most min(|A|, |B|) standards, and only C(m, 2) pairs have
+    both sizes >= x when m artists do; so the k-th largest overlap is at most
+    the largest x with C(m(x), 2) >= k. Only the distinct repertoire sizes
+    (fewer than sqrt(2N) of them) reach the driver.
+    """
+    sizes = rep.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size"))
+    dist = sizes.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()
+    m = 0
+    for row in sorted(dist, key=lambda r: -r["size"]):
+        m += row["n"]
+        if m * (m - 1) // 2 >= k:
+            return int(row["size"])
+    return 1
 
 
 def artist_overlap(recordings: DataFrame, k: int = 100) -> DataFrame:
     """Top k artist pairs by shared standards, with the Jaccard index.
 
-    The threshold t starts high and halves until at least k pairs share t or
-    more standards; those pairs contain the exact top k.
+    All pairs sharing at least t standards are found exactly with prefix
+    filtering. t starts at an upper bound on the k-th largest overlap and
+    halves until at least k pairs qualify; those pairs contain the exact top k.
     """
-    rep = repertoires(recordings).cache()
-    max_size = rep.groupBy("artist_id").count().agg(F.max("count")).first()[0] or 0
-    t = 1 << max(0, int(math.log2(max(max_size, 1))))
+    rep = repertoires(recordings).persist()
+    ordered = ordered_repertoires(rep).persist()
+    sets = repertoire_sets(rep).persist()
+    t = max(1, overlap_upper_bound(rep, k))
     while True:
-        found = pairs_sharing_at_least(rep, t).cache()
+        found = pairs_sharing_at_least(rep, t, ordered, sets).persist()
         if t == 1 or found.count() >= k:
             break
         found.unpersist()
-        t //= 2
+        t = max(1, t // 2)
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     order = [F.col("shared").desc(), F.col("artist_a").asc(), F.col("artist_b").asc()]
     top = found.select("artist_a", "artist_b", "shared", jaccard.alias("jaccard")).orderBy(*order).limit(k)
@@ -103,10 +123,11 @@ def similar_artists(recordings: DataFrame, threshold: float = 0.5, min_standards
     Jaccard values are exact.
     """
     rep = repertoires(recordings)
-    sized = _with_sizes(rep).filter(F.col("size") >= min_standards)
+    sizes = rep.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= min_standards)
+    eligible = rep.join(sizes.select("artist_id"), "artist_id")
     prefix = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    candidates = _prefix_pairs(sized, prefix)
-    verified = _verify(candidates, sized.select("artist_id", "standard_slug"))
+    candidates = candidate_pairs(ordered_repertoires(eligible), prefix)
+    verified = verify_pairs(candidates, repertoire_sets(eligible))
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return verified.select("artist_a", "artist_b", jaccard.alias("est_jaccard")).filter(
         F.col("est_jaccard") >= threshold
