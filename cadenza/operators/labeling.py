@@ -1,7 +1,7 @@
 """Hand labels of candidates: agreement, a learned matcher and sampling for labelling.
 
-The matcher is a Spark ML pipeline (feature assembly and gradient-boosted
-trees) trained on the majority label of each labelled pair. Features come
+The matcher is a Spark ML pipeline (feature assembly, standardisation and
+logistic regression) trained on the majority label of each labelled pair. Features come
 only from the candidate itself, its standard and its artist: title keys,
 version flags, release and composition years, and how the artist's other
 candidates look.
@@ -10,8 +10,8 @@ candidates look.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ FEATURES = [
     "f_artist_rows",
     "f_artist_known",
     "f_track_slugs",
+    "f_release_year",
+    "f_artist_log_standards",
+    "f_artist_dj",
+    "f_artist_upper",
 ]
 
 
@@ -90,6 +94,7 @@ def candidate_features(judged: DataFrame, artist_attributes: DataFrame) -> DataF
         "release_date",
         "composed_year",
         "duration_ms",
+        "artist_name",
         verdict_rank.alias("verdict_rank"),
     )
     title_equal = F.coalesce(F.col("title_key") == F.col("standard_title_key"), F.lit(False))
@@ -127,17 +132,27 @@ def candidate_features(judged: DataFrame, artist_attributes: DataFrame) -> DataF
             F.coalesce(F.col("a_rows"), F.lit(0)).cast("double").alias("f_artist_rows"),
             F.coalesce(F.col("a_known"), F.lit(0.0)).alias("f_artist_known"),
             F.coalesce(F.col("t_slugs"), F.lit(0)).cast("double").alias("f_track_slugs"),
+            F.coalesce(year, F.lit(0)).cast("double").alias("f_release_year"),
+            F.log1p(F.coalesce(F.col("a_std"), F.lit(0))).alias("f_artist_log_standards"),
+            F.coalesce(F.lower("artist_name").startswith("dj "), F.lit(False)).cast("double").alias("f_artist_dj"),
+            F.coalesce(
+                (F.col("artist_name") == F.upper("artist_name")) & (F.col("artist_name") != F.lower("artist_name")), F.lit(False)
+            ).cast("double").alias("f_artist_upper"),
         )
     )
 
 
-def _pipeline(seed: int) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="y", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)
-    return Pipeline(stages=[assembler, gbt])
+def _pipeline(reg: float) -> Pipeline:
+    """Standardised features into an L2-regularised logistic regression: with a
+    few hundred labels per thousand candidates it generalises better than
+    tree ensembles, and its probability is the score."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="raw", outputCol="features")
+    model = LogisticRegression(labelCol="y", featuresCol="features", regParam=reg, elasticNetParam=0.0)
+    return Pipeline(stages=[assembler, scaler, model])
 
 
-def train_matcher(features: DataFrame, match_labels: DataFrame, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
+def train_matcher(features: DataFrame, match_labels: DataFrame, reg: float = 0.05) -> tuple[PipelineModel, DataFrame]:
     """Fit the matcher on labelled pairs outside the held-out set.
 
     Returns the model and the labelled feature rows (with a held_out flag).
@@ -146,7 +161,7 @@ def train_matcher(features: DataFrame, match_labels: DataFrame, seed: int = 7) -
     labelled = features.join(labels, ["standard_slug", "track_id"]).withColumn(
         "held_out", is_held_out(F.col("standard_slug"), F.col("track_id"))
     ).withColumn("y", F.col("label").cast("double"))
-    model = _pipeline(seed).fit(labelled.filter(~F.col("held_out")))
+    model = _pipeline(reg).fit(labelled.filter(~F.col("held_out")))
     return model, labelled
 
 
