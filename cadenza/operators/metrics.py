@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.ranking import competition_rank, percent_rank_of
-from cadenza.functions.text import credit_names, decade_of, era_of
+from cadenza.functions.text import credit_names, decade_of, era_of, music_key
 
 
 def _numbered(top: DataFrame, order: list) -> DataFrame:
@@ -274,3 +274,41 @@ def writer_partnerships(dim_standards: DataFrame) -> DataFrame:
     return pairs.groupBy("composer", "lyricist").agg(
         F.countDistinct("slug").alias("n_standards"), F.min("composed_year").alias("first_year")
     )
+
+
+def unrecorded_standards(dim_standards: DataFrame, judged: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Standards with no accepted recording, with how their candidates were judged.
+
+    One row per dim_standards slug without a fact row: its candidates (staged
+    recordings rows found for it) and how many got each rejecting verdict, so a
+    catalogue team can tell a missing search from noisy results.
+    """
+    recorded = recordings.select(F.col("standard_slug").alias("slug")).distinct()
+    verdicts = judged.filter(F.col("standard_slug").isNotNull()).groupBy(F.col("standard_slug").alias("slug")).agg(
+        F.count(F.lit(1)).alias("n_candidates"),
+        F.count_if(F.col("verdict") == "missing_key").alias("n_missing_key"),
+        F.count_if(F.col("verdict") == "title_mismatch").alias("n_title_mismatch"),
+        F.count_if(F.col("verdict") == "predates").alias("n_predates"),
+        F.count_if(F.col("verdict") == "weak_artist").alias("n_weak_artist"),
+    )
+    counts = ["n_candidates", "n_missing_key", "n_title_mismatch", "n_predates", "n_weak_artist"]
+    return (
+        dim_standards.select("slug", "title", "canon_rank")
+        .join(recorded, "slug", "left_anti")
+        .join(verdicts, "slug", "left")
+        .select("slug", "title", "canon_rank", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    )
+
+
+def key_by_era(dim_standards: DataFrame, calls: DataFrame) -> DataFrame:
+    """Keys called at sessions by era of composition, with their share of the era's keyed calls."""
+    tunes = dim_standards.select("slug", F.coalesce(era_of(F.col("composed_year")), F.lit("unknown")).alias("era"))
+    keyed = (
+        calls.filter(F.col("slug").isNotNull())
+        .select("slug", music_key(F.col("music_key")).alias("key"))
+        .filter(F.col("key").isNotNull())
+        .join(tunes, "slug")
+    )
+    per = keyed.groupBy("era", "key").agg(F.count(F.lit(1)).alias("n_calls"))
+    totals = per.groupBy("era").agg(F.sum("n_calls").alias("era_total"))
+    return per.join(totals, "era").select("era", "key", "n_calls", (F.col("n_calls") / F.col("era_total")).alias("share"))

@@ -32,7 +32,7 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
 def train_candidate_matcher(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Train the matcher on labelled pairs, save it and report held-out predictions."""
     book = Songbook(spark, root)
-    features = _features(book).cache()
+    features = _features(book).persist()
     model, labelled = labeling.train_matcher(features, book.table("match_labels"))
     model.write().overwrite().save(_model_path(spark, root, warehouse))
     return labeling.held_out_predictions(model, labelled)
@@ -42,7 +42,7 @@ def score_candidates(spark: SparkSession, root: str, warehouse: str | None = Non
     """Score every distinct candidate pair with the stored (or freshly trained) matcher."""
     book = Songbook(spark, root)
     path = _model_path(spark, root, warehouse)
-    features = _features(book)
+    features = _features(book).persist()
     if hadoop_path_exists(spark, path):
         model = PipelineModel.load(path)
     else:

@@ -135,3 +135,15 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_artist_similarity(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """Artist pairs with highly similar repertoires."""
     return similarity.similar_artists(Songbook(spark, root).deduped, threshold)
+
+
+def unrecorded_standards(spark: SparkSession, root: str) -> DataFrame:
+    """Standards without an accepted recording and how their candidates were judged."""
+    book = Songbook(spark, root)
+    return metrics.unrecorded_standards(book.dim_standards, book.judged, book.deduped)
+
+
+def key_by_era(spark: SparkSession, root: str) -> DataFrame:
+    """Keys called at sessions by era of composition."""
+    book = Songbook(spark, root)
+    return metrics.key_by_era(book.dim_standards, book.calls)
