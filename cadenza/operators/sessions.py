@@ -8,7 +8,7 @@ all calls is pre-counted in every task rather than gathered in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import epoch_micros, music_key, title_key
@@ -16,9 +16,20 @@ from cadenza.functions.text import epoch_micros, music_key, title_key
 LATE_AFTER_SECONDS = 2 * 3600
 
 
-def unique_calls(session_calls: DataFrame) -> DataFrame:
-    """One row per call_id (repeat deliveries are identical copies)."""
-    return session_calls.dropDuplicates(["call_id"])
+def unique_calls(session_calls: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per call_id (repeat deliveries are identical copies).
+
+    A row condition given as `where` is applied before the shuffle: copies are
+    identical, so filtering first keeps the same calls and moves fewer rows,
+    and the condition reaches the Parquet scan.
+    """
+    rows = session_calls if where is None else session_calls.filter(where)
+    return rows.dropDuplicates(["call_id"])
+
+
+def is_late(late_after_seconds: int = LATE_AFTER_SECONDS) -> Column:
+    """Whether a call arrived more than `late_after_seconds` after it was made."""
+    return epoch_micros(F.col("received_at")) - epoch_micros(F.col("called_at")) > F.lit(late_after_seconds * 1_000_000)
 
 
 def call_counts(calls: DataFrame) -> DataFrame:
@@ -175,8 +186,7 @@ def delay_seconds(called_at, received_at):
 
 def late_calls(calls: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Calls that arrived more than two hours after they were made."""
-    late = epoch_micros(F.col("received_at")) - epoch_micros(F.col("called_at")) > F.lit(late_after_seconds * 1_000_000)
-    return calls.filter(late).select(
+    return calls.filter(is_late(late_after_seconds)).select(
         "call_id",
         "slug",
         "venue",

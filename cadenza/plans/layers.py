@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators import fetch, matching, sessions, staging, star
 from cadenza.sources.tables import read_table
@@ -68,6 +69,15 @@ class Songbook:
         """Session calls with repeat deliveries removed."""
         return sessions.unique_calls(self.table("session_calls"))
 
+    def calls_where(self, condition: Column) -> DataFrame:
+        """Session calls meeting `condition`, repeat deliveries removed after filtering."""
+        return sessions.unique_calls(self.table("session_calls"), condition)
+
+    @cached_property
+    def slugged_calls(self) -> DataFrame:
+        """Session calls resolved to a tune, repeat deliveries removed."""
+        return self.calls_where(F.col("slug").isNotNull())
+
     @cached_property
     def call_counts(self) -> DataFrame:
-        return sessions.call_counts(self.calls)
+        return sessions.call_counts(self.slugged_calls)

@@ -146,4 +146,4 @@ def unrecorded_standards(spark: SparkSession, root: str) -> DataFrame:
 def key_by_era(spark: SparkSession, root: str) -> DataFrame:
     """Keys called at sessions by era of composition."""
     book = Songbook(spark, root)
-    return metrics.key_by_era(book.dim_standards, book.calls)
+    return metrics.key_by_era(book.dim_standards, book.slugged_calls)

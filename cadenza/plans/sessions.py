@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators import graph, sessions, sketches
 from cadenza.plans.layers import Songbook
@@ -16,7 +17,7 @@ def call_counts(spark: SparkSession, root: str) -> DataFrame:
 def resolve_called_titles(spark: SparkSession, root: str) -> DataFrame:
     """Typed titles of calls without a slug resolved to standards."""
     book = Songbook(spark, root)
-    return sessions.resolve_called_titles(book.calls, book.table("standards"))
+    return sessions.resolve_called_titles(book.calls_where(F.col("slug").isNull()), book.table("standards"))
 
 
 def session_setlists(spark: SparkSession, root: str) -> DataFrame:
@@ -26,17 +27,17 @@ def session_setlists(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Which tune follows which within sessions."""
-    return sessions.tune_transitions(Songbook(spark, root).calls)
+    return sessions.tune_transitions(Songbook(spark, root).slugged_calls)
 
 
 def rolling_calls(spark: SparkSession, root: str) -> DataFrame:
     """Daily calls per tune with a trailing 28-day total."""
-    return sessions.rolling_calls(Songbook(spark, root).calls)
+    return sessions.rolling_calls(Songbook(spark, root).slugged_calls)
 
 
 def monthly_call_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly calls per tune and the change from the previous month."""
-    return sessions.monthly_call_trend(Songbook(spark, root).calls)
+    return sessions.monthly_call_trend(Songbook(spark, root).slugged_calls)
 
 
 def venue_repertoire(spark: SparkSession, root: str) -> DataFrame:
@@ -46,12 +47,12 @@ def venue_repertoire(spark: SparkSession, root: str) -> DataFrame:
 
 def key_preferences(spark: SparkSession, root: str) -> DataFrame:
     """The key each tune is most often called in."""
-    return sessions.key_preferences(Songbook(spark, root).calls)
+    return sessions.key_preferences(Songbook(spark, root).slugged_calls)
 
 
 def late_calls(spark: SparkSession, root: str) -> DataFrame:
     """Calls that arrived more than two hours after they were made."""
-    return sessions.late_calls(Songbook(spark, root).calls)
+    return sessions.late_calls(Songbook(spark, root).calls_where(sessions.is_late()))
 
 
 def duplicate_calls(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +62,9 @@ def duplicate_calls(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     """Tunes ranked by PageRank in the graph of tune transitions."""
-    return graph.tune_transition_rank(sessions.tune_transitions(Songbook(spark, root).calls))
+    return graph.tune_transition_rank(sessions.tune_transitions(Songbook(spark, root).slugged_calls))
 
 
 def approx_heavy_hitter_tunes(spark: SparkSession, root: str) -> DataFrame:
     """Tunes taking at least one percent of a month's calls."""
-    return sketches.heavy_hitter_tunes(Songbook(spark, root).calls)
+    return sketches.heavy_hitter_tunes(Songbook(spark, root).slugged_calls)

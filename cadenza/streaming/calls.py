@@ -4,9 +4,11 @@ The call log is read with Structured Streaming from a folder of Parquet files
 in arrival (received_at) order. Two jobs:
 
 * hourly call counts per tune, with calls that arrive more than two hours
-  late set aside in a side table. On-time calls are deduplicated by call id
-  under a watermark on the call time, so state stays bounded; because calls
-  are read in arrival order, the watermark never passes an on-time call;
+  late set aside in a side table. On-time calls are counted as distinct call
+  ids per tune and hour under a watermark on the call time, so repeat
+  deliveries count once and a window's state is dropped with the watermark;
+  because calls are read in arrival order, the watermark never passes an
+  on-time call;
 * a running summary per session (venue, first and last call, distinct calls
   and tunes), kept with applyInPandasWithState. A session's state holds its
   distinct calls (one evening's worth) and is dropped once the watermark
@@ -29,8 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from cadenza.functions.text import epoch_micros
-from cadenza.operators.sessions import LATE_AFTER_SECONDS, delay_seconds
+from cadenza.operators.sessions import LATE_AFTER_SECONDS, delay_seconds, is_late
 from cadenza.sources.tables import SCHEMAS, schema
 from cadenza.streaming import changelog
 
@@ -59,10 +60,6 @@ def read_calls(spark: SparkSession, source: str, files_per_trigger: int = 1) ->
     )
 
 
-def _is_late(df: DataFrame) -> F.Column:
-    return epoch_micros(F.col("received_at")) - epoch_micros(F.col("called_at")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
-
-
 def start_call_counts(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> list[StreamingQuery]:
@@ -75,7 +72,7 @@ def start_call_counts(
     # Distinct call ids per tune and hour: repeat deliveries count once, and
     # the state of a window (one hour of one tune) is dropped with the watermark.
     on_time = (
-        calls.filter(~_is_late(calls) & F.col("slug").isNotNull())
+        calls.filter(~is_late() & F.col("slug").isNotNull())
         .withColumn("event_time", F.col("called_at").cast("timestamp"))
         .withWatermark("event_time", delay)
         .groupBy("slug", F.window("event_time", "1 hour").alias("w"))
@@ -83,7 +80,7 @@ def start_call_counts(
         .select("slug", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n_calls")
     )
     late = (
-        calls.filter(_is_late(calls))
+        calls.filter(is_late())
         .withColumn("arrival_time", F.col("received_at").cast("timestamp"))
         .withWatermark("arrival_time", delay)
         .dropDuplicates(["call_id", "arrival_time"])
