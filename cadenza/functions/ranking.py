@@ -10,9 +10,11 @@ join back broadcasts at most that many rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.storage import reliable_checkpoint
+
 
 def competition_rank(
     df: DataFrame, value: str, out: str, descending: bool = True, counts_only: bool = True
@@ -21,13 +23,49 @@ def competition_rank(
     (ties share a rank, the next rank skips). NULL values get NULL.
 
     With `counts_only` (the value is a count of rows), the table of distinct
-    values is bounded as above and is broadcast; otherwise Spark picks the join.
+    values is bounded as above, ranked in one small window and broadcast.
+    Otherwise the distinct values are ranked with `distributed_rank`.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     order = F.col(value).desc() if descending else F.col(value).asc()
+    if not counts_only:
+        # Pin the values first: a recomputed floating-point sum may differ in
+        # its last bits, and the ranks are joined back on the value itself.
+        df = reliable_checkpoint(df)
+        ranked = distributed_rank(df.filter(F.col(value).isNotNull()), [order], [value], out)
+        return df.join(ranked, value, "left")
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(value, (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int").alias(out))
-    return df.join(F.broadcast(ranks) if counts_only else ranks, value, "left")
+    return df.join(F.broadcast(ranks), value, "left")
+
+
+def distributed_rank(df: DataFrame, order: list[Column], keys: list[str], out: str) -> DataFrame:
+    """Rank of every distinct `keys` value: 1 + the number of rows of `df`
+    strictly before it in `order` (rows equal in `keys` share a rank).
+
+    The distinct key values are range-partitioned on `order` and checkpointed,
+    which pins each value's partition; each partition ranks its own values
+    with a partitioned window, and a prefix sum over the per-partition row
+    counts (one row per partition) turns local ranks into global ones. No
+    step holds more than one range partition. Returns keys and `out`.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    placed = reliable_checkpoint(counts.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id()))
+    sizes = placed.groupBy("__pid").agg(F.sum("__n").alias("__size"))
+    offsets = sizes.select(
+        "__pid",
+        F.coalesce(
+            F.sum("__size").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
+    )
+    within = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        placed.join(F.broadcast(offsets), "__pid")
+        .withColumn("__before", F.coalesce(F.sum("__n").over(within), F.lit(0)))
+        .select(*keys, (F.col("__offset") + F.col("__before") + 1).cast("int").alias(out))
+    )
 
 
 def percent_rank_of(df: DataFrame, value: str, out: str) -> DataFrame:

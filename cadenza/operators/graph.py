@@ -8,10 +8,10 @@ rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.ranking import competition_rank
+from cadenza.functions.ranking import distributed_rank
 from cadenza.functions.storage import reliable_checkpoint
 from cadenza.operators.similarity import pairs_sharing_at_least, repertoires
 
@@ -108,9 +108,6 @@ def tune_transition_rank(transition_counts: DataFrame) -> DataFrame:
     )
     ranks = pagerank(edges)
     ranked = ranks.select(F.col("node").alias("slug"), "score")
-    with_pos = competition_rank(ranked, "score", "__r", counts_only=False)
-    # Equal scores are ordered by slug: rows strictly ahead plus the place among equals.
-    tie = Window.partitionBy("score").orderBy("slug")
-    return with_pos.select(
-        "slug", "score", (F.col("__r") + F.row_number().over(tie) - 1).cast("int").alias("position")
-    )
+    # Every (score, slug) is distinct, so the rank in this order is the position.
+    positions = distributed_rank(ranked, [F.col("score").desc(), F.col("slug").asc()], ["slug", "score"], "position")
+    return positions.select("slug", "score", "position")
