@@ -80,3 +80,13 @@ def fetch_health(responses: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("last_at"),
         )
     )
+
+
+def attach_responses(requests: DataFrame, latest: DataFrame, columns: tuple[str, ...] = ("outcome", "html")) -> DataFrame:
+    """Pair each requested URL with its final fetch.
+
+    Adds `columns` of latest_responses; outcome is 'ok', 'http_error',
+    'transport_error', or 'not_landed' when the URL was never fetched.
+    """
+    fetched = latest.select("url", *columns)
+    return requests.join(fetched, "url", "left").withColumn("outcome", F.coalesce("outcome", F.lit("not_landed")))

@@ -112,6 +112,13 @@ def refusal_reasons(walk: DataFrame) -> list[str]:
 # ---------------------------------------------------------------- write jobs
 
 
+def require_rows(df: DataFrame, what: str) -> DataFrame:
+    """Quality gate: refuse to go on from an empty upstream table."""
+    if df.isEmpty():
+        raise IngestionRefused(f"the {what} table is empty")
+    return df
+
+
 def ensure_raw_tables(spark: SparkSession, warehouse: str) -> None:
     """Create the raw namespace and its two tables if they are missing."""
     ensure_table(spark, warehouse, RAW, "standards", STANDARDS_SCHEMA)
@@ -168,8 +175,7 @@ def write_recordings(
     Raises IngestionRefused, writing nothing, when `standards` has no rows.
     """
     ensure_raw_tables(spark, warehouse)
-    if standards.isEmpty():
-        raise IngestionRefused("the standards table is empty; ingest standards first")
+    require_rows(standards, "standards")
     ts = run_ts if run_ts is not None else _default_run_ts(search_responses)
     recordings = search.collect_candidates(standards, search_responses, ts, limit)
     replace_table(recordings, warehouse, RAW, "recordings")
