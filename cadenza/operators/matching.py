@@ -110,7 +110,10 @@ def dedupe_versions(judged: DataFrame, gap_ms: int = CHAIN_GAP_MS) -> DataFrame:
     3. The survivor of a recording is the earliest release (NULL last), then
        not remastered, then not a compilation, then the lowest track id.
     """
-    accepted = judged.filter(F.col("verdict") == "accepted")
+    # A standard's candidates are bounded by the search limit times the lists
+    # that carry it, so one shuffle by standard serves the de-duplication, the
+    # chaining window and the survivor choice below.
+    accepted = judged.filter(F.col("verdict") == "accepted").repartition("standard_slug")
     once = accepted.groupBy("standard_slug", "track_id").agg(
         F.min(
             F.struct(
