@@ -27,6 +27,18 @@ def unique_calls(session_calls: DataFrame, where: Column | None = None) -> DataF
     return rows.dropDuplicates(["call_id"])
 
 
+def session_calls_once(session_calls: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per call, partitioned by session.
+
+    Repeat deliveries are copies, so they share their session: removing them
+    on (session_id, call_id) after one shuffle by session leaves the rows laid
+    out for every per-session window and grouping that follows. A session is
+    one evening of calls, so no partition is dominated by one session.
+    """
+    rows = session_calls if where is None else session_calls.filter(where)
+    return rows.repartition("session_id").dropDuplicates(["session_id", "call_id"])
+
+
 def is_late(late_after_seconds: int = LATE_AFTER_SECONDS) -> Column:
     """Whether a call arrived more than `late_after_seconds` after it was made."""
     return epoch_micros(F.col("received_at")) - epoch_micros(F.col("called_at")) > F.lit(late_after_seconds * 1_000_000)

@@ -73,6 +73,10 @@ class Songbook:
         """Session calls meeting `condition`, repeat deliveries removed after filtering."""
         return sessions.unique_calls(self.table("session_calls"), condition)
 
+    def session_calls_where(self, condition: Column | None = None) -> DataFrame:
+        """Session calls meeting `condition`, once each, partitioned by session."""
+        return sessions.session_calls_once(self.table("session_calls"), condition)
+
     @cached_property
     def slugged_calls(self) -> DataFrame:
         """Session calls resolved to a tune, repeat deliveries removed."""

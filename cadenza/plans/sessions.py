@@ -22,12 +22,12 @@ def resolve_called_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def session_setlists(spark: SparkSession, root: str) -> DataFrame:
     """Each session's set list in call order."""
-    return sessions.session_setlists(Songbook(spark, root).calls)
+    return sessions.session_setlists(Songbook(spark, root).session_calls_where())
 
 
 def tune_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Which tune follows which within sessions."""
-    return sessions.tune_transitions(Songbook(spark, root).slugged_calls)
+    return sessions.tune_transitions(Songbook(spark, root).session_calls_where(F.col("slug").isNotNull()))
 
 
 def rolling_calls(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +62,8 @@ def duplicate_calls(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     """Tunes ranked by PageRank in the graph of tune transitions."""
-    return graph.tune_transition_rank(sessions.tune_transitions(Songbook(spark, root).slugged_calls))
+    book = Songbook(spark, root)
+    return graph.tune_transition_rank(sessions.tune_transitions(book.session_calls_where(F.col("slug").isNotNull())))
 
 
 def approx_heavy_hitter_tunes(spark: SparkSession, root: str) -> DataFrame:
