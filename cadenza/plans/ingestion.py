@@ -125,6 +125,14 @@ def ensure_raw_tables(spark: SparkSession, warehouse: str) -> None:
     ensure_table(spark, warehouse, RAW, "recordings", RECORDINGS_SCHEMA)
 
 
+def _run_ts(value, *frames: DataFrame) -> Column:
+    """The run's timestamp: the given value (Column or datetime), or by default
+    the latest fetch among the inputs, so reruns repeat exactly."""
+    if value is None:
+        return _default_run_ts(*frames)
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def _default_run_ts(*frames: DataFrame) -> Column:
     """One timestamp per run: the latest fetch among the inputs, so reruns repeat."""
     latest = [f.agg(F.max("fetched_at")).scalar() for f in frames]
@@ -137,7 +145,7 @@ def write_standards(
     responses: DataFrame,
     warehouse: str,
     top_n: int | None = index.DEFAULT_TOP_N,
-    run_ts: Column | None = None,
+    run_ts=None,
 ) -> DataFrame:
     """Replace raw standards from landed pages; write audit and failures.
 
@@ -147,7 +155,7 @@ def write_standards(
     ensure_raw_tables(spark, warehouse)
     latest = fetch.latest_responses(responses).persist()
     try:
-        ts = run_ts if run_ts is not None else _default_run_ts(responses)
+        ts = _run_ts(run_ts, responses)
         standards, walk, failures = build_standards(catalog_sites, latest, ts, top_n)
         reasons = refusal_reasons(walk)
         if reasons:
@@ -168,7 +176,7 @@ def write_recordings(
     search_responses: DataFrame,
     warehouse: str,
     limit: int = search.DEFAULT_LIMIT,
-    run_ts: Column | None = None,
+    run_ts=None,
 ) -> DataFrame:
     """Replace raw recordings from stored standards and landed searches.
 
@@ -176,7 +184,7 @@ def write_recordings(
     """
     ensure_raw_tables(spark, warehouse)
     require_rows(standards, "standards")
-    ts = run_ts if run_ts is not None else _default_run_ts(search_responses)
+    ts = _run_ts(run_ts, search_responses)
     recordings = search.collect_candidates(standards, search_responses, ts, limit)
     replace_table(recordings, warehouse, RAW, "recordings")
     replace_table(search_failures(standards, search_responses), warehouse, AUDIT, "recordings_failures")
@@ -266,7 +274,7 @@ def ingest_standards(
     spark: SparkSession,
     root: str,
     top_n: int | None = index.DEFAULT_TOP_N,
-    run_ts: Column | None = None,
+    run_ts=None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Build and store the raw standards table from the landed pages of `root`."""
@@ -279,7 +287,7 @@ def ingest_recordings(
     spark: SparkSession,
     root: str,
     limit: int = search.DEFAULT_LIMIT,
-    run_ts: Column | None = None,
+    run_ts=None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Build and store the raw recordings table for the stored standards of `root`."""
@@ -293,7 +301,7 @@ def run_ingestion(
     root: str,
     top_n: int | None = index.DEFAULT_TOP_N,
     limit: int = search.DEFAULT_LIMIT,
-    run_ts: Column | None = None,
+    run_ts=None,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Ingest standards, then recordings for the freshly stored standards.
@@ -304,7 +312,7 @@ def run_ingestion(
     """
     book = Songbook(spark, root)
     wh = warehouse or default_warehouse(spark, root)
-    ts = run_ts if run_ts is not None else _default_run_ts(book.table("responses"), book.table("search_responses"))
+    ts = _run_ts(run_ts, book.table("responses"), book.table("search_responses"))
     standards = write_standards(spark, book.table("catalog_sites"), book.table("responses"), wh, top_n, ts)
     try:
         return write_recordings(spark, standards, book.table("search_responses"), wh, limit, ts)

@@ -90,6 +90,18 @@ def test_index_entries_rules(spark):
     ]
 
 
+def test_numbered_page_one_is_not_an_index_page(spark):
+    rows = [
+        (f"{BASE}/compositions/index.htm", 200, page('<a href="../compositions-0/a.htm">A</a>'), 0),
+        (f"{BASE}/compositions/index1.htm", 200, page('<a href="../compositions-0/b.htm">B</a>'), 0),
+        (f"{BASE}/compositions/index02.htm", 200, page('<a href="../compositions-0/c.htm">C</a>'), 0),
+        (f"{BASE}/compositions/index12.htm", 200, page('<a href="../compositions-0/d.htm">D</a>'), 0),
+    ]
+    latest = fetch.latest_responses(responses(spark, rows))
+    got = sorted((r.page_no, r.slug) for r in index.index_entries(catalogs(spark), latest).collect())
+    assert got == [(1, "a"), (12, "d")]
+
+
 def _pages(spark, pages):
     """pages: list of entries per page (list of slugs), 'E404', 'E500', 'DOWN' or None (not landed)."""
     rows = []
