@@ -20,7 +20,7 @@ from cadenza.functions.storage import default_warehouse
 from cadenza.functions.text import search_query
 from cadenza.operators import detail, fetch, index, quality, search
 from cadenza.plans.layers import Songbook
-from cadenza.plans.tables import ensure_table, read_written, replace_table
+from cadenza.plans.tables import ensure_table, read_written, register_tables, replace_table
 from cadenza.sources.tables import SCHEMAS
 
 RAW = "raw"
@@ -119,10 +119,13 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def ensure_raw_tables(spark: SparkSession, warehouse: str) -> None:
-    """Create the raw namespace and its two tables if they are missing."""
+def ensure_raw_tables(spark: SparkSession, warehouse: str, database: str | None = None) -> None:
+    """Create the raw namespace and its two tables if they are missing; with
+    `database`, also register them in the session catalog."""
     ensure_table(spark, warehouse, RAW, "standards", STANDARDS_SCHEMA)
     ensure_table(spark, warehouse, RAW, "recordings", RECORDINGS_SCHEMA)
+    if database:
+        register_tables(spark, warehouse, RAW, ["standards", "recordings"], database)
 
 
 def _run_ts(value, *frames: DataFrame) -> Column:

@@ -110,3 +110,13 @@ def test_ingest_recordings_refuses_empty_standards(spark, scratch_dir):
     write_inputs(spark, root)
     with pytest.raises(ingestion.IngestionRefused):
         ingestion.ingest_recordings(spark, root, warehouse=wh)
+
+
+def test_raw_tables_registered_in_catalog(spark, scratch_dir):
+    root, wh = f"{scratch_dir}/in", f"{scratch_dir}/wh"
+    write_inputs(spark, root)
+    ingestion.ingest_standards(spark, root, warehouse=wh)
+    ingestion.ensure_raw_tables(spark, wh, database="raw_catalog_test")
+    spark.sql("REFRESH TABLE raw_catalog_test.standards")
+    assert spark.table("raw_catalog_test.standards").count() == 2
+    assert spark.table("raw_catalog_test.recordings").count() == 0
