@@ -90,7 +90,7 @@ def build_staging(spark: SparkSession, root: str, warehouse: str | None = None)
     return recordings
 
 
-def write_star(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
+def _write_star(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
     """Write the four star tables and return them read back."""
     book = Songbook(spark, root)
     # The deduplicated recordings feed three of the four tables; write them once.
@@ -121,7 +121,7 @@ def build_star_schema(spark: SparkSession, root: str, warehouse: str | None = No
     Returns the written recordings fact.
     """
     wh = warehouse or default_warehouse(spark, root)
-    tables = write_star(spark, root, wh)
+    tables = _write_star(spark, root, wh)
     replace_table(star_tests(tables), wh, MARTS, "star_tests")
     failed = read_written(spark, wh, MARTS, "star_tests").filter(~F.col("passed"))
     if strict and not failed.isEmpty():
@@ -132,7 +132,7 @@ def build_star_schema(spark: SparkSession, root: str, warehouse: str | None = No
 def test_star_schema(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the star as build_star_schema does and report its schema tests."""
     wh = warehouse or default_warehouse(spark, root)
-    return star_tests(write_star(spark, root, wh))
+    return star_tests(_write_star(spark, root, wh))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
