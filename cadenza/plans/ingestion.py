@@ -293,10 +293,16 @@ def ingest_recordings(
     run_ts=None,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Build and store the raw recordings table for the stored standards of `root`."""
+    """Build and store the raw recordings table for the stored standards of `root`.
+
+    With no stored standards the job refuses: it writes nothing and returns no rows.
+    """
     book = Songbook(spark, root)
     wh = warehouse or default_warehouse(spark, root)
-    return write_recordings(spark, book.table("standards"), book.table("search_responses"), wh, limit, run_ts)
+    try:
+        return write_recordings(spark, book.table("standards"), book.table("search_responses"), wh, limit, run_ts)
+    except IngestionRefused:
+        return spark.createDataFrame([], RECORDINGS_SCHEMA)
 
 
 def run_ingestion(

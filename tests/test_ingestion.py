@@ -108,8 +108,11 @@ def test_run_ingestion_and_empty_standards_keep_recordings(spark, scratch_dir):
 def test_ingest_recordings_refuses_empty_standards(spark, scratch_dir):
     root, wh = f"{scratch_dir}/in", f"{scratch_dir}/wh"
     write_inputs(spark, root)
+    assert ingestion.ingest_recordings(spark, root, warehouse=wh).count() == 0
+    empty_standards = read_written(spark, wh, "raw", "standards")
+    no_searches = spark.createDataFrame([], SCHEMAS["search_responses"])
     with pytest.raises(ingestion.IngestionRefused):
-        ingestion.ingest_recordings(spark, root, warehouse=wh)
+        ingestion.write_recordings(spark, empty_standards, no_searches, wh)
 
 
 def test_raw_tables_registered_in_catalog(spark, scratch_dir):
