@@ -1,0 +1 @@
+"""Reusable Column expressions, the page tokenising helper, ranking helpers and storage locations."""
