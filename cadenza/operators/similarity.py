@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.storage import reliable_checkpoint
+
 
 def repertoires(recordings: DataFrame) -> DataFrame:
     """Distinct (artist_id, standard_slug) pairs of the recordings fact."""
@@ -110,9 +112,15 @@ def artist_overlap(recordings: DataFrame, k: int = 100) -> DataFrame:
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     order = [F.col("shared").desc(), F.col("artist_a").asc(), F.col("artist_b").asc()]
     top = found.select("artist_a", "artist_b", "shared", jaccard.alias("jaccard")).orderBy(*order).limit(k)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+    result = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "position", "artist_a", "artist_b", "shared", "jaccard"
     )
+    # The k result rows are written to the checkpoint folder, after which the
+    # cached intermediates can be released.
+    result = reliable_checkpoint(result)
+    for df in (found, sets, ordered, rep):
+        df.unpersist()
+    return result
 
 
 def similar_artists(recordings: DataFrame, threshold: float = 0.5, min_standards: int = 5) -> DataFrame:

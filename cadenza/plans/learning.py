@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.functions.storage import default_warehouse, hadoop_path_exists
+from cadenza.functions.storage import default_warehouse, hadoop_path_exists, reliable_checkpoint
 from cadenza.operators import labeling
 from cadenza.plans.layers import Songbook
 
@@ -35,7 +35,9 @@ def train_candidate_matcher(spark: SparkSession, root: str, warehouse: str | Non
     features = _features(book).persist()
     model, labelled = labeling.train_matcher(features, book.table("match_labels"))
     model.write().overwrite().save(_model_path(spark, root, warehouse))
-    return labeling.held_out_predictions(model, labelled)
+    predictions = reliable_checkpoint(labeling.held_out_predictions(model, labelled))
+    features.unpersist()
+    return predictions
 
 
 def score_candidates(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -48,7 +50,9 @@ def score_candidates(spark: SparkSession, root: str, warehouse: str | None = Non
     else:
         model, _ = labeling.train_matcher(features, book.table("match_labels"))
         model.write().overwrite().save(path)
-    return labeling.score_candidates(model, features)
+    scores = reliable_checkpoint(labeling.score_candidates(model, features))
+    features.unpersist()
+    return scores
 
 
 def sample_candidates_for_labeling(spark: SparkSession, root: str, n: int = 200, seed: int = 0) -> DataFrame:
