@@ -25,6 +25,7 @@ class Songbook:
         self.root = root
 
     def table(self, name: str) -> DataFrame:
+        """Input table `name` of the folder, read with its declared schema."""
         return read_table(self.spark, self.root, name)
 
     @cached_property
@@ -45,6 +46,7 @@ class Songbook:
 
     @cached_property
     def judged(self) -> DataFrame:
+        """Staged candidates with title keys, flags and verdicts."""
         return matching.judge_candidates(self.staged_recordings, self.dim_standards)
 
     @cached_property

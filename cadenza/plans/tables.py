@@ -17,6 +17,7 @@ from cadenza.functions.storage import hadoop_delete, hadoop_path_exists
 
 
 def table_location(warehouse: str, namespace: str, name: str) -> str:
+    """Folder of table `name` in `namespace` of the warehouse."""
     return f"{warehouse.rstrip('/')}/{namespace}/{name}"
 
 
@@ -29,6 +30,7 @@ def ensure_table(spark: SparkSession, warehouse: str, namespace: str, name: str,
 
 
 def read_written(spark: SparkSession, warehouse: str, namespace: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read a written table back, with `schema` when given."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_location(warehouse, namespace, name))
 

@@ -57,18 +57,22 @@ def reissue_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_standards(spark: SparkSession, root: str) -> DataFrame:
+    """Standards dimension: one row per slug at its best rank."""
     return Songbook(spark, root).dim_standards
 
 
 def dim_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension: usual name, first release era and primary instrument."""
     return Songbook(spark, root).dim_artists
 
 
 def dim_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Dates dimension: one row per known release date of the fact."""
     return Songbook(spark, root).dim_dates
 
 
 def fct_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Recordings fact: one row per distinct recording, keyed to the dimensions."""
     return Songbook(spark, root).fct_recordings
 
 
@@ -108,6 +112,7 @@ def _write_star(spark: SparkSession, root: str, warehouse: str) -> dict[str, Dat
 
 
 def star_tests(star_tables: dict[str, DataFrame]) -> DataFrame:
+    """Schema tests over the four written star tables."""
     return quality.star_tests(
         star_tables["dim_standards"], star_tables["dim_artists"], star_tables["dim_dates"], star_tables["fct_recordings"]
     )

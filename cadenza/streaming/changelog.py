@@ -49,6 +49,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of an append-only side table (empty when nothing was written)."""
     if not hadoop_path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
