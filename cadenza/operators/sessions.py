@@ -176,6 +176,32 @@ def venue_repertoire(calls: DataFrame) -> DataFrame:
     )
 
 
+def caller_repertoire(calls: DataFrame) -> DataFrame:
+    """Per caller: calls, sessions, distinct tunes and the favourite tune's share.
+
+    Callers are very unevenly active; every count here is a partial
+    aggregation, so the busiest caller is pre-counted in each task.
+    """
+    named = calls.filter(F.col("caller").isNotNull())
+    per = named.groupBy("caller").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.countDistinct("session_id").alias("n_sessions"),
+        F.countDistinct("slug").alias("n_tunes"),
+        F.count("slug").alias("n_slugged"),
+    )
+    top = _top_value(named.filter(F.col("slug").isNotNull()), "caller", "slug").select(
+        "caller", F.col("t.v").alias("top_slug"), (-F.col("t.neg")).alias("top_n")
+    )
+    return per.join(top, "caller", "left").select(
+        "caller",
+        "n_calls",
+        "n_sessions",
+        "n_tunes",
+        "top_slug",
+        F.try_divide(F.col("top_n").cast("double"), F.col("n_slugged")).alias("top_share"),
+    )
+
+
 def key_preferences(calls: DataFrame) -> DataFrame:
     """The key each tune is most often called in, and its share of keyed calls."""
     keyed = calls.filter(F.col("slug").isNotNull()).select("slug", music_key(F.col("music_key")).alias("key")).filter(

@@ -45,6 +45,11 @@ def venue_repertoire(spark: SparkSession, root: str) -> DataFrame:
     return sessions.venue_repertoire(Songbook(spark, root).calls)
 
 
+def caller_repertoire(spark: SparkSession, root: str) -> DataFrame:
+    """Per caller: calls, sessions, repertoire breadth and favourite tune."""
+    return sessions.caller_repertoire(Songbook(spark, root).calls_where(F.col("caller").isNotNull()))
+
+
 def key_preferences(spark: SparkSession, root: str) -> DataFrame:
     """The key each tune is most often called in."""
     return sessions.key_preferences(Songbook(spark, root).slugged_calls)

@@ -27,7 +27,7 @@ JOBS = {
         "approx_artist_similarity", "unrecorded_standards", "key_by_era"]},
     **{n: getattr(sessions, n) for n in [
         "call_counts", "resolve_called_titles", "session_setlists", "tune_transitions", "rolling_calls",
-        "monthly_call_trend", "venue_repertoire", "key_preferences", "late_calls", "duplicate_calls",
+        "monthly_call_trend", "venue_repertoire", "caller_repertoire", "key_preferences", "late_calls", "duplicate_calls",
         "approx_heavy_hitter_tunes"]},
     "label_agreement": learning.label_agreement,
     "sample_candidates_for_labeling": learning.sample_candidates_for_labeling,
