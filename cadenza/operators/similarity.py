@@ -92,23 +92,45 @@ def overlap_upper_bound(rep: DataFrame, k: int) -> int:
     return 1
 
 
+def next_threshold(verified: DataFrame, k: int, t: int) -> int:
+    """Next overlap threshold below t: the largest x such that at least k
+    verified pairs share x or more standards, else t // 2 (at least 1).
+
+    Only the distinct overlap values and their counts reach the driver; there
+    are at most as many as the largest repertoire has standards.
+    """
+    hist = verified.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).collect()
+    seen = 0
+    for row in sorted(hist, key=lambda r: -r["shared"]):
+        seen += row["n"]
+        if seen >= k:
+            return max(1, min(int(row["shared"]), t - 1))
+    return max(1, t // 2)
+
+
 def artist_overlap(recordings: DataFrame, k: int = 100) -> DataFrame:
     """Top k artist pairs by shared standards, with the Jaccard index.
 
     All pairs sharing at least t standards are found exactly with prefix
-    filtering. t starts at an upper bound on the k-th largest overlap and
-    halves until at least k pairs qualify; those pairs contain the exact top k.
+    filtering. t starts at an upper bound on the k-th largest overlap and is
+    lowered (see next_threshold) until at least k pairs qualify; those pairs
+    contain the exact top k.
     """
     rep = repertoires(recordings).persist()
     ordered = ordered_repertoires(rep).persist()
     sets = repertoire_sets(rep).persist()
     t = max(1, overlap_upper_bound(rep, k))
     while True:
-        found = pairs_sharing_at_least(rep, t, ordered, sets).persist()
+        candidates = candidate_pairs(ordered.filter(F.col("size") >= t), F.col("size") - t + 1)
+        verified = verify_pairs(candidates, sets).persist()
+        found = verified.filter(F.col("shared") >= t)
         if t == 1 or found.count() >= k:
             break
-        found.unpersist()
-        t = max(1, t // 2)
+        # Every verified candidate is a real pair, so the number of candidates
+        # sharing at least x standards is a lower bound on all such pairs: the
+        # largest x whose bound reaches k is a safe next threshold.
+        t = next_threshold(verified, k, t)
+        verified.unpersist()
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     order = [F.col("shared").desc(), F.col("artist_a").asc(), F.col("artist_b").asc()]
     top = found.select("artist_a", "artist_b", "shared", jaccard.alias("jaccard")).orderBy(*order).limit(k)
@@ -118,7 +140,7 @@ def artist_overlap(recordings: DataFrame, k: int = 100) -> DataFrame:
     # The k result rows are written to the checkpoint folder, after which the
     # cached intermediates can be released.
     result = reliable_checkpoint(result)
-    for df in (found, sets, ordered, rep):
+    for df in (verified, sets, ordered, rep):
         df.unpersist()
     return result
 
