@@ -33,7 +33,7 @@ def jobs() -> dict:
 def main() -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m cadenza", description="Run one song-catalogue job.")
-    parser.add_argument("job", choices=sorted(available))
+    parser.add_argument("job", choices=sorted(available), metavar="JOB", help="one of: " + ", ".join(sorted(available)))
     parser.add_argument("root", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
