@@ -29,12 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.links import components
-from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, merged_counts, seen
+from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, merged_column, merged_counts, seen, with_counts
 from cadenza.llm.tables import text_key, written
 from cadenza.llm.words import WordHasher, mix64, slices
 
 #: log2 of the cells of the shingle sketch (8 MB when merged).
 SKETCH_BITS = 22
+#: log2 of the cells of the sketch that tells which texts are verified (16 MB when merged).
+MEMBER_BITS = 23
 #: Documents and shingles of a cluster that one block holds.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 1 << 20
 #: Clustered documents that one verifying task group gathers from small clusters.
@@ -245,6 +247,13 @@ def _verify(size: int, similarity: int) -> Callable:
     return run
 
 
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of `docs` with a text of `members`, and few others; the rest is not shuffled."""
+    wanted = docs.sparkSession.sparkContext.broadcast(merged_column(members, "node_text", MEMBER_BITS))
+    texts = docs.select(F.col("doc_id").alias("node_id"), F.col("text_key").alias("node_text"), "text")
+    return with_counts(texts, "node_text", wanted, at_least=1)
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, size: int, similarity: int) -> DataFrame:
     """Check every pair of documents within each cluster, block by block."""
     members = nodes.join(clusters, F.col("name_a") == F.col("id")).select(
@@ -257,9 +266,8 @@ def _verified(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, size: int,
     members = written(members.join(sizes, "cluster"), "clusters")
     gathered = max(1, members.count() // GATHERED_DOCUMENTS)
     block = F.pmod(F.xxhash64("node_id"), F.col("blocks")).cast("int")
-    texts = docs.select(F.col("doc_id").alias("node_id"), F.col("text_key").alias("node_text"), "text")
     dealt = (
-        members.join(texts, ["node_id", "node_text"])
+        members.join(_texts_of(docs, members), ["node_id", "node_text"])
         .dropDuplicates(["node_id", "node_text"])
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

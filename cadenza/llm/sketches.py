@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 #: Cells that travel in one row.
@@ -84,3 +85,14 @@ def merged_column(df: DataFrame, column: str, bits: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([cells])], ["part", "cells"])
 
     return merged_counts(df.select(column).mapInArrow(run, SKETCH_COLUMNS), bits)
+
+
+def with_counts(df: DataFrame, column: str, counts: Broadcast, at_least: int = 0, at_most: int = 65535) -> DataFrame:
+    """Rows whose hashed `column` a merged sketch has counted so often."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = seen(counts.value, batch.column(column).to_numpy(zero_copy_only=False).view(np.uint64))
+            yield batch.filter(pa.array((n >= at_least) & (n <= at_most)))
+
+    return df.mapInArrow(run, df.schema)
