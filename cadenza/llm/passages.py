@@ -22,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, merged_column, merged_counts, seen
+from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, merged_column, merged_counts, seen, with_counts
 from cadenza.llm.tables import order_id, text_key, written
 from cadenza.llm.words import WordHasher, Words, mix64, slices
 
 #: log2 of the cells of the anchor sketch (32 MB when merged).
 SKETCH_BITS = 24
+#: The same for sketches of what is already known to repeat (8 MB each).
+REPEAT_BITS = 22
 
 
 class Spans:
@@ -47,12 +49,13 @@ class Spans:
         whole = np.flatnonzero(text[: len(least)] == text[half : half + len(least)]) if len(runs) > half else np.empty(0, np.int64)
         self.at, self.text = at[whole], text[whole]
         self.left, self.right = runs[whole], runs[whole + half]
-        anchors = least[whole]
+        # The smallest hashes lie close together; scrambled, they fill the sketch evenly.
+        anchors = mix64(least[whole])
         new = np.ones(len(whole), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (self.text[1:] != self.text[:-1])
         start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         # The first and last window of a span cover all of it only up to this length.
-        self.opens = np.flatnonzero((np.arange(len(new)) - start) % half == 0)
+        self.opens = np.flatnonzero((np.arange(len(new)) - start) % size == 0)
         self.lengths = np.diff(np.append(self.opens, len(whole)))
         self.anchors = anchors[self.opens]
 
@@ -62,7 +65,10 @@ def _anchor_sketch(size: int) -> Callable:
         hasher, sketch = WordHasher(), CountSketch(SKETCH_BITS)
         for batch in batches:
             for rows in slices(batch):
-                sketch.add(Spans(hasher, hasher.words(rows.column("text")), size).anchors)
+                spans = Spans(hasher, hasher.words(rows.column("text")), size)
+                # Once for each text: what only one document repeats is not looked at.
+                own = mix64(spans.anchors + spans.text[spans.opens].astype(np.uint64))
+                sketch.add(spans.anchors[np.unique(own, return_index=True)[1]])
         for part, cells in sketch.parts():
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([cells])], ["part", "cells"])
 
@@ -74,8 +80,14 @@ def _place(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix64(keys.view(np.uint64) + mix64(at.astype(np.uint64)))
 
 
+def _name_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = _place(*(batch.column(c).to_numpy(zero_copy_only=False) for c in ("text_key", "at")))
+        yield pa.RecordBatch.from_arrays([pa.array(places.view(np.int64))], ["place"])
+
+
 def _repeated_spans(size: int, counts) -> Callable:
-    names = ["anchor", "first_a", "first_b", "last_a", "last_b", "order", "text_key", "at", "n", "place"]
+    names = ["anchor", "content_a", "content_b", "order", "text_key", "at", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -88,8 +100,10 @@ def _repeated_spans(size: int, counts) -> Callable:
                 text = spans.text[first]
                 order, keys = (rows.column(c).to_numpy(zero_copy_only=False)[text] for c in ("order", "text_key"))
                 at = spans.at[first] - spans.first[text]
-                columns = [spans.anchors[take], spans.left[first], spans.right[first], spans.left[last], spans.right[last]]
-                columns = [c.view(np.int64) for c in columns] + [order, keys, at, spans.lengths[take], _place(keys, at).view(np.int64)]
+                # The first and the last window cover the span, so their hashes and its length name it.
+                content_a = mix64(spans.left[first] + mix64(spans.right[last] + spans.lengths[take].astype(np.uint64)))
+                content_b = mix64(spans.right[first] + mix64(spans.left[last]))
+                columns = [c.view(np.int64) for c in (spans.anchors[take], content_a, content_b)] + [order, keys, at, spans.lengths[take]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     return run
@@ -148,17 +162,20 @@ def repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     counts = context.broadcast(merged_counts(docs.mapInArrow(_anchor_sketch(size), SKETCH_COLUMNS), SKETCH_BITS))
-    kinds = ", ".join(f"{c} long" for c in ("anchor", "first_a", "first_b", "last_a", "last_b", "order", "text_key", "at", "n", "place"))
+    kinds = ", ".join(f"{c} long" for c in ("anchor", "content_a", "content_b", "order", "text_key", "at", "n"))
     spans = written(docs.mapInArrow(_repeated_spans(size, counts), kinds), "spans")
-    content = ["first_a", "first_b", "last_a", "last_b", "n"]
-    holders = written(spans.groupBy("anchor", *content).agg(F.min("order").alias("holder")), "holders")
-    spans = spans.join(holders, ["anchor", *content])
+    content = ["content_a", "content_b"]
+    holders = written(spans.groupBy("anchor", *content).agg(F.min("order").alias("holder"), F.max("order").alias("last")), "holders")
+    spans = spans.join(holders.select(*content, "holder"), content)
     repeats = spans.where(F.col("holder") < F.col("order")).select("order", "text_key", "at", "n")
-    edges = written(holders.groupBy("anchor").count().where("count > 1").select("anchor"), "edges-of-passages")
+    shared = holders.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans"), F.min("holder").alias("holder"), F.max("last").alias("last"))
+    edges = written(shared.where("spans > 1 and holder < last").select("anchor"), "edges-of-passages")
     to_check = spans.where(F.col("holder") == F.col("order")).join(edges, "anchor", "left_semi")
-    places = context.broadcast(merged_column(to_check, "place", SKETCH_BITS))
+    places = to_check.select("text_key", "at").mapInArrow(_name_places, "place long")
+    places = context.broadcast(merged_column(places, "place", REPEAT_BITS))
     kinds = "left long, right long, order long, text_key long, at long"
     windows = written(docs.mapInArrow(_open_windows(size, places), kinds), "windows")
+    windows = with_counts(windows, "left", context.broadcast(merged_column(windows, "left", REPEAT_BITS)), at_least=2)
     holders = written(windows.groupBy("left", "right").agg(F.min("order").alias("holder"), F.max("order").alias("last")).where("holder < last"), "window-holders")
     single = windows.join(holders, ["left", "right"]).where(F.col("holder") < F.col("order"))
     return repeats.union(single.select("order", "text_key", "at", F.lit(1).cast("long")))
@@ -175,5 +192,10 @@ def without_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), order_id().alias("order"), text_key().alias("text_key"), "text")
     ranges = repeated_windows(docs, size).groupBy("order", "text_key").agg(F.collect_list(F.struct("at", "n")).alias("repeats"))
-    marked = docs.join(ranges, ["order", "text_key"], "left").select("doc_id", "text", "repeats")
-    return marked.mapInArrow(_cut(size), "doc_id long, text string, n_words long, n_removed long")
+    ranges = written(ranges, "ranges")
+    changed = docs.sparkSession.sparkContext.broadcast(merged_column(ranges, "text_key", REPEAT_BITS))
+    # Only texts that lose words, and few others, are shuffled.
+    marked = with_counts(docs, "text_key", changed, at_least=1).join(ranges, ["order", "text_key"], "left").select("doc_id", "text", "repeats")
+    others = with_counts(docs, "text_key", changed, at_most=0).select("doc_id", "text", F.lit(None).cast(marked.schema["repeats"].dataType).alias("repeats"))
+    kinds = "doc_id long, text string, n_words long, n_removed long"
+    return marked.mapInArrow(_cut(size), kinds).union(others.mapInArrow(_cut(size), kinds))
