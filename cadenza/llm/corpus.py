@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.contamination import contamination
 from cadenza.llm.exact_copies import exact_copies
+from cadenza.llm.licences import licence_matches
+from cadenza.llm.mixing import mixing_rates
 from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.passages import without_repeated_passages
+from cadenza.llm.private_data import KINDS, private_data
+from cadenza.llm.quality import quality_scores
 from cadenza.llm.sharding import shuffle_into_shards
 
 
@@ -64,3 +68,41 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that documents state in a line or as their whole text."""
+    return licence_matches(table(spark, root, "documents"))
+
+
+#: Wanted shares of words by language.
+LANGUAGE_SHARES = {"en": 0.55, "de": 0.2, "fr": 0.15, "es": 0.1}
+
+
+def language_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to use each document for fixed shares of languages."""
+    docs = table(spark, root, "documents")
+    labelled = docs.select("doc_id", F.col("lang").alias("label"))
+    return mixing_rates(docs.select("doc_id", "text"), labelled, LANGUAGE_SHARES).select("doc_id", "domains", "rate")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores; a quarter of the labels, by hash of the id, is held out for tests."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labelled = table(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").cast("int").alias("label"))
+    scored = quality_scores(table(spark, root, "documents").select("doc_id", "text"), labelled)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def documents_with_private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data and of words that reveal it."""
+    found = private_data(table(spark, root, "documents"))
+    base = KINDS[:4]
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of(*base)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
