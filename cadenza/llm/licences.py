@@ -7,6 +7,8 @@ passage's size from both sides, so most templates are ruled out by size alone.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,34 +32,40 @@ def bigrams(text: Column) -> Column:
     return F.array_distinct(F.filter(pairs, lambda p: p.isNotNull()))
 
 
+def _telling_pairs(pairs: list[str], threshold: float) -> list[str]:
+    """Bigrams of a template of which every matching passage has one.
+
+    A match shares threshold / (2 - threshold) of the template's bigrams, so it
+    lacks fewer than are returned. Long ones are the rarest in other texts.
+    """
+    lacking = len(pairs) - math.ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)
+    return sorted(pairs, key=lambda p: (-len(p), p))[: lacking + 1]
+
+
 def licence_matches(docs: DataFrame, threshold: float = 0.8, templates: dict[str, str] = TEMPLATES) -> DataFrame:
     """Licences that the lines or the whole text of each document state.
 
-    `docs` has doc_id and text. Returns one row per input row: doc_id and
-    licences (sorted names and their best Dice coefficients). Texts that are
-    NULL, empty or match nothing have an empty list.
+    `docs` has doc_id and text. A passage states the licence it is most like.
+    Returns one row per input row: doc_id and licences (names with their best Dice
+    coefficients, sorted by name). Texts that are NULL, empty or match nothing have an
+    empty list.
     """
     known = docs.sparkSession.createDataFrame(list(templates.items()), "name string, template string")
     known = known.select("name", bigrams(F.col("template")).alias("pairs")).collect()
     low, high = threshold / (2 - threshold), (2 - threshold) / threshold
-    sizes = [len(t.pairs) for t in known]
-    # A word has a letter at least and is parted from the next: short lines have too few words.
-    fits = lambda p: F.length(p) >= 2 * int(low * min(sizes)) + 1
-    text = F.coalesce("text", F.lit(""))
-    passages = F.filter(F.array_distinct(F.concat(F.split(text, "\n"), F.array(text))), fits)
-
-    def matches(passage: Column) -> Column:
-        def dice(pairs: Column, t) -> Column:
-            shared = F.size(F.array_intersect(pairs, F.array(*map(F.lit, t.pairs))))
-            inside = F.size(pairs).between(low * len(t.pairs), high * len(t.pairs))
-            return F.when(inside, 2 * shared / (F.size(pairs) + len(t.pairs)))
-
-        scored = lambda pairs: F.array(*(F.struct(F.lit(t.name).alias("name"), dice(pairs, t).alias("dice")) for t in known))
-        return F.flatten(F.transform(F.array(bigrams(passage)), scored))
-
-    found = F.filter(F.flatten(F.transform(passages, matches)), lambda m: m["dice"] >= threshold)
-    best = lambda name: F.array_max(F.transform(F.filter("found", lambda m: m["name"] == name), lambda m: m["dice"]))
-    names = F.array_sort(F.array_distinct(F.transform("found", lambda m: m["name"])))
-    return docs.select("doc_id", found.alias("found")).select(
-        "doc_id", F.transform(names, lambda n: F.struct(n.alias("name"), best(n).alias("dice"))).alias("licences")
-    )
+    telling = sorted({p for t in known for p in _telling_pairs(t.pairs, threshold)})
+    pattern = "(?i)(?:" + "|".join(p.replace(" ", "[^a-zA-Z0-9]+") for p in telling) + ")"
+    passages = F.filter(F.concat(F.split("text", "\n"), F.array("text")), lambda p: p.rlike(pattern))
+
+    def dice(pairs: Column, t) -> Column:
+        shared = F.size(F.array_intersect(pairs, F.array(*map(F.lit, t.pairs))))
+        fits = F.size(pairs).between(low * len(t.pairs), high * len(t.pairs))
+        return F.when(fits, 2 * shared / (F.size(pairs) + len(t.pairs)))
+
+    best = lambda pairs: F.array_max(F.array(*(F.struct(dice(pairs, t).alias("dice"), F.lit(t.name).alias("name")) for t in known)))
+    found = F.filter(F.transform(F.transform(passages, bigrams), best), lambda m: m["dice"] >= threshold)
+    found = F.array_sort(F.array_distinct(F.transform(found, lambda m: F.struct(m["name"].alias("name"), m["dice"].alias("dice")))))
+    last_of_name = lambda f: F.filter(f, lambda m, i: ~F.get(f, i + 1)["name"].eqNullSafe(m["name"]))
+    found = F.transform(F.array(found), last_of_name)[0]
+    none = F.array().cast("array<struct<name:string,dice:double>>")
+    return docs.select("doc_id", F.when(F.col("text").rlike(pattern), found).otherwise(none).alias("licences"))
