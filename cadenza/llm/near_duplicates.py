@@ -38,9 +38,9 @@ SKETCH_BITS = 22
 #: log2 of the cells of the sketch that tells which texts are verified (16 MB when merged).
 MEMBER_BITS = 23
 #: Documents and shingles of a cluster that one block holds.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 1 << 20
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 1 << 18
 #: Clustered documents that one verifying task group gathers from small clusters.
-GATHERED_DOCUMENTS = 256
+GATHERED_DOCUMENTS = 128
 
 
 def shingle_sets(hasher: WordHasher, texts: pa.Array, size: int) -> list[np.ndarray]:
