@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import era_of
 
-DISTINCT_RSD = 0.01
+#: log2 of the sketch's registers; small counts are exact.
+DISTINCT_PRECISION = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_artists(recordings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_artists(recordings: DataFrame, precision: int = DISTINCT_PRECISION) -> DataFrame:
     """Estimated distinct artists per standard over all landed candidates."""
     return (
         recordings.filter(F.col("standard_slug").isNotNull())
         .groupBy("standard_slug")
-        .agg(F.approx_count_distinct("artist_id", rsd).cast("bigint").alias("est_artists"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("artist_id", F.lit(precision))), F.lit(0)).cast("bigint").alias("est_artists"))
     )
 
 
