@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.sketches import merged_column, seen
+from cadenza.llm.sketches import column_cells, marked
 from cadenza.llm.tables import text_key, written
 from cadenza.llm.words import NOT_ALPHANUMERIC, WordHasher, slices
 
@@ -64,7 +64,7 @@ def _term_counts(terms) -> Callable:
                 words = hasher.words(rows.column("text"))
                 none = pa.nulls(len(rows), pa.int64())
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_key"), pa.array(words.counts(), pa.int64()), none, none], names)
-                found, n = np.unique(words.hashes[seen(terms.value, words.hashes) > 0], return_counts=True)
+                found, n = np.unique(words.hashes[marked(terms.value, words.hashes)], return_counts=True)
                 none = pa.nulls(len(found), pa.int64())
                 yield pa.RecordBatch.from_arrays([none, none, none, pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names)
 
@@ -77,7 +77,7 @@ def _postings(terms) -> Callable:
         for batch in batches:
             for rows in slices(batch):
                 words = hasher.words(rows.column("text"))
-                at = np.flatnonzero(seen(terms.value, words.hashes) > 0)
+                at = np.flatnonzero(marked(terms.value, words.hashes))
                 text = np.searchsorted(words.first, at, side="right") - 1
                 order = np.lexsort((at, words.hashes[at], text))
                 at, text = at[order], text[order]
@@ -102,7 +102,7 @@ def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     `terms` has term, as hashed by this module. Of other terms few are kept.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(merged_column(terms.distinct(), "term", SKETCH_BITS))
+    wanted = docs.sparkSession.sparkContext.broadcast(column_cells(terms.distinct(), "term", SKETCH_BITS))
     return written(docs.mapInArrow(_postings(wanted), "term long, doc_id long, text_key long, positions array<int>"), "postings")
 
 
@@ -173,7 +173,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFram
     spark = docs.sparkSession
     phrases = benchmark_phrases(items, size)
     terms = phrases.select(F.explode("terms").alias("term")).distinct()
-    wanted = spark.sparkContext.broadcast(merged_column(terms, "term", SKETCH_BITS))
+    wanted = spark.sparkContext.broadcast(column_cells(terms, "term", SKETCH_BITS))
     counted = written(docs.mapInArrow(_term_counts(wanted), "doc_id long, text_key long, n_words long, term long, n long"), "term-counts")
     counts = counted.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum("n").alias("n"))
     rarest = written(rarest_terms(phrases, counts), "rarest-terms")

@@ -29,13 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.links import components
-from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, merged_column, merged_counts, seen, with_counts
+from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, column_cells, in_cells, merged_counts, seen
 from cadenza.llm.tables import text_key, written
 from cadenza.llm.words import WordHasher, mix64, slices
 
 #: log2 of the cells of the shingle sketch (8 MB when merged).
 SKETCH_BITS = 22
-#: log2 of the cells of the sketch that tells which texts are verified (16 MB when merged).
+#: log2 of the cells of the sketch that tells which texts are verified (tasks get a bit of each: 1 MB).
 MEMBER_BITS = 23
 #: Documents and shingles of a cluster that one block holds.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 1 << 18
@@ -249,9 +249,9 @@ def _verify(size: int, similarity: int) -> Callable:
 
 def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Rows of `docs` with a text of `members`, and few others; the rest is not shuffled."""
-    wanted = docs.sparkSession.sparkContext.broadcast(merged_column(members, "node_text", MEMBER_BITS))
+    wanted = docs.sparkSession.sparkContext.broadcast(column_cells(members, "node_text", MEMBER_BITS))
     texts = docs.select(F.col("doc_id").alias("node_id"), F.col("text_key").alias("node_text"), "text")
-    return with_counts(texts, "node_text", wanted, at_least=1)
+    return in_cells(texts, "node_text", wanted)
 
 
 def _verified(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, size: int, similarity: int) -> DataFrame:

@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, merged_column, merged_counts, seen, with_counts
+from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, column_cells, in_cells, marked, merged_cells
 from cadenza.llm.tables import order_id, text_key, written
 from cadenza.llm.words import WordHasher, Words, mix64, slices
 
-#: log2 of the cells of the anchor sketch (32 MB when merged).
+#: log2 of the cells of the anchor sketch (tasks get a bit of each: 2 MB).
 SKETCH_BITS = 24
-#: The same for sketches of what is already known to repeat (8 MB each).
+#: The same for sketches of what is already known to repeat (512 KB each).
 REPEAT_BITS = 22
 
 
@@ -86,7 +86,7 @@ def _name_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(places.view(np.int64))], ["place"])
 
 
-def _repeated_spans(size: int, counts) -> Callable:
+def _repeated_spans(size: int, repeated) -> Callable:
     names = ["anchor", "content_a", "content_b", "order", "text_key", "at", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +94,7 @@ def _repeated_spans(size: int, counts) -> Callable:
         for batch in batches:
             for rows in slices(batch):
                 spans = Spans(hasher, hasher.words(rows.column("text")), size)
-                take = np.flatnonzero(seen(counts.value, spans.anchors) > 1)
+                take = np.flatnonzero(marked(repeated.value, spans.anchors))
                 first = spans.opens[take]
                 last = first + spans.lengths[take] - 1
                 text = spans.text[first]
@@ -119,7 +119,7 @@ def _open_windows(size: int, places) -> Callable:
                 spans = Spans(hasher, hasher.words(rows.column("text")), size)
                 text = spans.text[spans.opens]
                 keys = rows.column("text_key").to_numpy(zero_copy_only=False)
-                chosen = seen(places.value, _place(keys[text], spans.at[spans.opens] - spans.first[text])) > 0
+                chosen = marked(places.value, _place(keys[text], spans.at[spans.opens] - spans.first[text]))
                 take = np.flatnonzero(np.repeat(chosen, spans.lengths))
                 text = spans.text[take]
                 order = rows.column("order").to_numpy(zero_copy_only=False)[text]
@@ -161,9 +161,9 @@ def repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
     the first starts at word `at`.
     """
     context = docs.sparkSession.sparkContext
-    counts = context.broadcast(merged_counts(docs.mapInArrow(_anchor_sketch(size), SKETCH_COLUMNS), SKETCH_BITS))
+    repeated = context.broadcast(merged_cells(docs.mapInArrow(_anchor_sketch(size), SKETCH_COLUMNS), SKETCH_BITS, least=2))
     kinds = ", ".join(f"{c} long" for c in ("anchor", "content_a", "content_b", "order", "text_key", "at", "n"))
-    spans = written(docs.mapInArrow(_repeated_spans(size, counts), kinds), "spans")
+    spans = written(docs.mapInArrow(_repeated_spans(size, repeated), kinds), "spans")
     content = ["content_a", "content_b"]
     holders = written(spans.groupBy("anchor", *content).agg(F.min("order").alias("holder"), F.max("order").alias("last")), "holders")
     spans = spans.join(holders.select(*content, "holder"), content)
@@ -172,10 +172,10 @@ def repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
     edges = written(shared.where("spans > 1 and holder < last").select("anchor"), "edges-of-passages")
     to_check = spans.where(F.col("holder") == F.col("order")).join(edges, "anchor", "left_semi")
     places = to_check.select("text_key", "at").mapInArrow(_name_places, "place long")
-    places = context.broadcast(merged_column(places, "place", REPEAT_BITS))
+    places = context.broadcast(column_cells(places, "place", REPEAT_BITS))
     kinds = "left long, right long, order long, text_key long, at long"
     windows = written(docs.mapInArrow(_open_windows(size, places), kinds), "windows")
-    windows = with_counts(windows, "left", context.broadcast(merged_column(windows, "left", REPEAT_BITS)), at_least=2)
+    windows = in_cells(windows, "left", context.broadcast(column_cells(windows, "left", REPEAT_BITS, least=2)))
     holders = written(windows.groupBy("left", "right").agg(F.min("order").alias("holder"), F.max("order").alias("last")).where("holder < last"), "window-holders")
     single = windows.join(holders, ["left", "right"]).where(F.col("holder") < F.col("order"))
     return repeats.union(single.select("order", "text_key", "at", F.lit(1).cast("long")))
@@ -193,9 +193,9 @@ def without_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), order_id().alias("order"), text_key().alias("text_key"), "text")
     ranges = repeated_windows(docs, size).groupBy("order", "text_key").agg(F.collect_list(F.struct("at", "n")).alias("repeats"))
     ranges = written(ranges, "ranges")
-    changed = docs.sparkSession.sparkContext.broadcast(merged_column(ranges, "text_key", REPEAT_BITS))
+    changed = docs.sparkSession.sparkContext.broadcast(column_cells(ranges, "text_key", REPEAT_BITS))
     # Only texts that lose words, and few others, are shuffled.
-    marked = with_counts(docs, "text_key", changed, at_least=1).join(ranges, ["order", "text_key"], "left").select("doc_id", "text", "repeats")
-    others = with_counts(docs, "text_key", changed, at_most=0).select("doc_id", "text", F.lit(None).cast(marked.schema["repeats"].dataType).alias("repeats"))
+    marked = in_cells(docs, "text_key", changed).join(ranges, ["order", "text_key"], "left").select("doc_id", "text", "repeats")
+    others = in_cells(docs, "text_key", changed, inside=False).select("doc_id", "text", F.lit(None).cast(marked.schema["repeats"].dataType).alias("repeats"))
     kinds = "doc_id long, text string, n_words long, n_removed long"
     return marked.mapInArrow(_cut(size), kinds).union(others.mapInArrow(_cut(size), kinds))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.sketches import merged_column, seen
+from cadenza.llm.sketches import column_cells, marked
 from cadenza.llm.tables import text_key, written
 from cadenza.llm.words import NOT_ALPHANUMERIC, WordHasher, Words, slices, text_bytes
 
@@ -104,7 +104,7 @@ def _uses(terms, places: bool):
         for batch in batches:
             for rows in slices(batch):
                 words = hasher.words(rows.column("text"))
-                at = np.flatnonzero(seen(terms.value, words.hashes) > 0)
+                at = np.flatnonzero(marked(terms.value, words.hashes))
                 if places:
                     text = np.searchsorted(words.first, at, side="right") - 1
                     before = _characters(words)
@@ -127,7 +127,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Terms that disclose personal data: term (hashed), bits and kind."""
     near = written(found.select(F.explode("near").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("near")), "near-terms")
     judged = near.where(F.col("near") >= LEAST_USES)
-    terms = docs.sparkSession.sparkContext.broadcast(merged_column(judged, "term", _TERM_BITS))
+    terms = docs.sparkSession.sparkContext.broadcast(column_cells(judged, "term", _TERM_BITS))
     uses = docs.mapInArrow(_uses(terms, places=False), "term long, n long, all_words boolean").groupBy("term", "all_words").agg(F.sum("n").alias("n"))
     uses = written(uses, "term-uses")
     everything = uses.where("all_words").agg(F.sum("n")).first()[0] or 1
@@ -150,7 +150,7 @@ def private_data(docs: DataFrame) -> DataFrame:
     kinds = "doc_id long, text_key long, spans array<struct<kind:string,start:long,end:long>>, near array<long>"
     found = written(docs.mapInArrow(_find, kinds), "patterns")
     terms = revealing_terms(docs, found)
-    chosen = docs.sparkSession.sparkContext.broadcast(merged_column(terms, "term", _TERM_BITS))
+    chosen = docs.sparkSession.sparkContext.broadcast(column_cells(terms, "term", _TERM_BITS))
     places = docs.mapInArrow(_uses(chosen, places=True), "term long, doc_id long, text_key long, start long, end long").join(terms, "term")
     places = places.groupBy(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("terms"))
     joined = found.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(places, ["id", "text_key"], "left")

@@ -8,7 +8,7 @@ input, which is what makes it safe to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,29 +43,41 @@ class CountSketch:
                 yield part, _DENSE + counts.tobytes()
 
 
-def _merge_parts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(PART_CELLS, np.uint32)
-    for batch in batches:
-        for cells in batch.column("cells"):
-            cells = cells.as_py()
-            own = np.frombuffer(cells, "<u2", offset=1)
-            if cells[:1] == _SPARSE:
-                places, counts = own[: len(own) // 2], own[len(own) // 2 :]
-                total[places] = np.minimum(total[places] + counts, 65535)
-            else:
-                total[: len(own)] = np.minimum(total[: len(own)] + own, 65535)
-    yield pa.RecordBatch.from_pydict(
-        {"part": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([total.astype("<u2").tobytes()], pa.binary())}
-    )
+def _merge_parts(least: int) -> Callable:
+    """Add up one part of all sketches: its counts, or a bit for each count of `least` or more."""
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PART_CELLS, np.uint32)
+        for batch in batches:
+            for cells in batch.column("cells"):
+                cells = cells.as_py()
+                own = np.frombuffer(cells, "<u2", offset=1)
+                if cells[:1] == _SPARSE:
+                    places, counts = own[: len(own) // 2], own[len(own) // 2 :]
+                    total[places] = np.minimum(total[places] + counts, 65535)
+                else:
+                    total[: len(own)] = np.minimum(total[: len(own)] + own, 65535)
+        cells = np.packbits(total >= least) if least else total.astype("<u2")
+        yield pa.RecordBatch.from_pydict({"part": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([cells.tobytes()], pa.binary())})
+
+    return run
+
+
+def _merged(parts: DataFrame, least: int, empty: np.ndarray) -> np.ndarray:
+    rows = parts.select("part", "cells").groupBy("part").applyInArrow(_merge_parts(least), SKETCH_COLUMNS).collect()
+    for row in rows:
+        empty[row.part] = np.frombuffer(row.cells, empty.dtype)
+    return empty.reshape(-1)
 
 
 def merged_counts(parts: DataFrame, bits: int) -> np.ndarray:
     """Add up the tasks' sketches; returns 2**bits counts of two bytes each."""
-    rows = parts.select("part", "cells").groupBy("part").applyInArrow(_merge_parts, SKETCH_COLUMNS).collect()
-    counts = np.zeros(max(PART_CELLS, 1 << bits), np.uint16).reshape(-1, PART_CELLS)
-    for row in rows:
-        counts[row.part] = np.frombuffer(row.cells, "<u2")
-    return counts.reshape(-1)[: 1 << bits]
+    return _merged(parts, 0, np.zeros((max(1, (1 << bits) // PART_CELLS), PART_CELLS), np.uint16))[: 1 << bits]
+
+
+def merged_cells(parts: DataFrame, bits: int, least: int) -> np.ndarray:
+    """Which of the 2**bits cells have counted `least` or more: one bit each, eight to a byte."""
+    return _merged(parts, least, np.zeros((max(1, (1 << bits) // PART_CELLS), PART_CELLS // 8), np.uint8))[: (1 << bits) // 8]
 
 
 def seen(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -74,8 +86,14 @@ def seen(counts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return counts[(hashes >> np.uint64(64 - bits)).astype(np.int64)]
 
 
-def merged_column(df: DataFrame, column: str, bits: int) -> np.ndarray:
-    """Sketch of a column of hashed values."""
+def marked(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the cell of each hash is marked in what `merged_cells` returned."""
+    cell = (hashes >> np.uint64(64 - (8 * len(cells) - 1).bit_length())).astype(np.int64)
+    return (cells[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
+
+
+def column_cells(df: DataFrame, column: str, bits: int, least: int = 1) -> np.ndarray:
+    """Cells of a column's hashed values that hold `least` of its rows or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = CountSketch(bits)
@@ -84,15 +102,15 @@ def merged_column(df: DataFrame, column: str, bits: int) -> np.ndarray:
         for part, cells in sketch.parts():
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([cells])], ["part", "cells"])
 
-    return merged_counts(df.select(column).mapInArrow(run, SKETCH_COLUMNS), bits)
+    return merged_cells(df.select(column).mapInArrow(run, SKETCH_COLUMNS), bits, least)
 
 
-def with_counts(df: DataFrame, column: str, counts: Broadcast, at_least: int = 0, at_most: int = 65535) -> DataFrame:
-    """Rows whose hashed `column` a merged sketch has counted so often."""
+def in_cells(df: DataFrame, column: str, cells: Broadcast, inside: bool = True) -> DataFrame:
+    """Rows whose hashed `column` lies in a marked cell, or with `inside` false the others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = seen(counts.value, batch.column(column).to_numpy(zero_copy_only=False).view(np.uint64))
-            yield batch.filter(pa.array((n >= at_least) & (n <= at_most)))
+            found = marked(cells.value, batch.column(column).to_numpy(zero_copy_only=False).view(np.uint64))
+            yield batch.filter(pa.array(found == inside))
 
     return df.mapInArrow(run, df.schema)
