@@ -12,33 +12,21 @@ and no table of rates is rewritten between steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cadenza.llm.classifier import FITTED_TEXTS, TextClassifier
 from cadenza.llm.tables import text_key, written
 
 
-def rates(parts: np.ndarray, steps: np.ndarray, least: float) -> np.ndarray:
-    """Rates of documents with these parts after the steps."""
-    rate = np.ones(len(parts))
-    for step in steps:
-        rate = np.maximum(least, rate - parts @ step)
-    return rate
-
-
-def _rate_column(docs: DataFrame, steps: list, least: float) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = np.array(batch.column("domains").to_pylist()).reshape(len(batch), -1)
-            yield batch.append_column("rate", pa.array(rates(parts, np.array(steps), least)))
-
-    return docs.mapInArrow(run, StructType([*docs.schema.fields]).add("rate", "double"))
+def _rate(steps: list[np.ndarray], least: float) -> Column:
+    """Rate of a document with these `domains` after the steps."""
+    if not steps:
+        return F.lit(1.0)
+    moved = lambda step: F.aggregate(F.zip_with("domains", step, lambda part, s: part * s), F.lit(0.0), lambda a, x: a + x)
+    known = F.array(*(F.array(*map(F.lit, step.tolist())) for step in steps))
+    return F.aggregate(known, F.lit(1.0), lambda rate, step: F.greatest(F.lit(float(least)), rate - moved(step)))
 
 
 def mixing_rates(
@@ -59,9 +47,10 @@ def mixing_rates(
     model = TextClassifier.fitted(docs, labelled, most)
     placed = model.probabilities(docs, "domains")
     words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))
-    known = written(placed.select(words.alias("words"), "domains"), "domain-parts")
-    expected = [F.sum(F.col("words") * F.col("rate") * F.col("domains")[k]) for k in range(len(model.classes))]
-    total = lambda steps: np.array(_rate_column(known, steps, least).agg(*expected).first(), float)
+    # Each text is scored once; the steps then read two columns of what was written.
+    known = written(placed.withColumn("mixing_words", words), "domain-parts")
+    expected = [F.sum(F.col("mixing_words") * F.col("rate") * F.col("domains")[k]) for k in range(len(model.classes))]
+    total = lambda steps: np.array(known.withColumn("rate", _rate(steps, least)).agg(*expected).first(), float)
     mass = total([])
     share = np.array([targets.get(c, 0.0) for c in model.classes])
     share = share / max(share.sum(), 1e-12)
@@ -72,7 +61,7 @@ def mixing_rates(
         best = far
         steps.append((now - wanted) / np.maximum(mass, 1))
         now = total(steps)
-    return _rate_column(placed, steps, least)
+    return known.withColumn("rate", _rate(steps, least)).drop("mixing_words")
 
 
 def mixed(rated: DataFrame, seed: int = 0) -> DataFrame:
