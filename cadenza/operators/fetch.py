@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from cadenza.functions.text import epoch_micros
 
 
+#: The host of a URL, also where the rest of it is malformed.
+HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/?#]*@)?([^:/?#]*)"
+
+
 def outcome_of(status: Column) -> Column:
     """'transport_error' (no status), 'http_error' (400 and above) or 'ok'."""
     return F.when(status.isNull(), "transport_error").when(status >= 400, "http_error").otherwise("ok")
@@ -67,7 +71,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     """Fetches per lower-cased host and outcome, repeats included."""
     return (
         responses.select(
-            F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"),
+            F.lower(F.nullif(F.regexp_extract("url", HOST, 1), F.lit(""))).alias("host"),
             outcome_of(F.col("status")).alias("outcome"),
             "url",
             "fetched_at",

@@ -16,7 +16,7 @@ from cadenza.functions.storage import reliable_checkpoint
 from cadenza.operators.similarity import pairs_sharing_at_least, repertoires
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's connected component (min-label propagation).
 
     `nodes` has column id; `edges` has src and dst (undirected). Each round
@@ -27,7 +27,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = reliable_checkpoint(both.distinct())
     labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
             F.col("dst").alias("id"), "label"
         )
@@ -40,8 +40,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def artist_components(recordings: DataFrame, min_shared: int = 2) -> DataFrame:
@@ -56,7 +55,7 @@ def artist_components(recordings: DataFrame, min_shared: int = 2) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_rounds: int = 2000, block: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, block: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph; scores sum to 1.
 
     `edges` has src, dst and weight; nodes are every src and dst. Mass of
@@ -65,7 +64,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_ro
     fixed point of y = (1 - d)/N + d * P'y, where P' simply drops the mass of
     nodes without out-edges. That iteration needs no global sum per round:
     each round is one join and one aggregation. Rounds run in blocks with a
-    checkpoint after each block, until the largest change is below `tol`.
+    checkpoint after each block, until no score has
+    changed by more than `tol` of itself. With `damping` below 1 they always end.
     """
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = reliable_checkpoint(nodes)
@@ -76,8 +76,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_ro
     )
     teleport = (1.0 - damping) / max(n, 1)
     ranks = reliable_checkpoint(nodes.select("node", F.lit(1.0 / max(n, 1)).alias("score")))
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         prev = ranks
         for _ in range(block):
             flow = (
@@ -89,10 +88,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_ro
                 "node", (F.lit(teleport) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score")
             )
         ranks = reliable_checkpoint(ranks)
-        rounds += block
         delta = (
             ranks.join(prev.withColumnRenamed("score", "old"), "node")
-            .agg(F.max(F.abs(F.col("score") - F.col("old"))))
+            .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score")))
             .first()[0]
         )
         if delta is None or delta < tol:

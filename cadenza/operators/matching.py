@@ -110,10 +110,8 @@ def dedupe_versions(judged: DataFrame, gap_ms: int = CHAIN_GAP_MS) -> DataFrame:
     3. The survivor of a recording is the earliest release (NULL last), then
        not remastered, then not a compilation, then the lowest track id.
     """
-    # A standard's candidates are bounded by the search limit times the lists
-    # that carry it, so one shuffle by standard serves the de-duplication, the
-    # chaining window and the survivor choice below.
-    accepted = judged.filter(F.col("verdict") == "accepted").repartition("standard_slug")
+    # Repeats collapse within each task before the first shuffle.
+    accepted = judged.filter(F.col("verdict") == "accepted")
     once = accepted.groupBy("standard_slug", "track_id").agg(
         F.min(
             F.struct(
@@ -153,7 +151,7 @@ def dedupe_versions(judged: DataFrame, gap_ms: int = CHAIN_GAP_MS) -> DataFrame:
     )
     return (
         grouped.groupBy("standard_slug", "artist_id", "is_live", "recording")
-        .agg(F.min(survivor).alias("s"), F.countDistinct("track_id").alias("n_versions"))
+        .agg(F.min(survivor).alias("s"), F.count(F.lit(1)).alias("n_versions"))
         .select(
             "standard_slug",
             F.col("s.track_id").alias("track_id"),

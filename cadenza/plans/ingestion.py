@@ -103,10 +103,12 @@ def build_standards(
     return assemble_standards(ranked, details, run_ts), walk, failures
 
 
-def refusal_reasons(walk: DataFrame) -> list[str]:
-    """Needed index pages that were never landed or failed in transport."""
-    bad = walk.filter(F.col("stop_reason").isin("transport_error", "not_landed")).select("url", "stop_reason")
-    return [f"{r['url']} ({r['stop_reason']})" for r in bad.limit(20).collect()]
+def missing_pages(walk: DataFrame) -> tuple[int, str]:
+    """How many needed index pages were never landed or failed in transport, and the first of them."""
+    bad = walk.filter(F.col("stop_reason").isin("transport_error", "not_landed"))
+    named = F.concat("url", F.lit(" ("), "stop_reason", F.lit(")"))
+    found = bad.agg(F.count(F.lit(1)).alias("n"), F.min(named).alias("first")).first()
+    return found["n"], found["first"]
 
 
 # ---------------------------------------------------------------- write jobs
@@ -155,14 +157,14 @@ def write_standards(
     Raises IngestionRefused, writing nothing, when a needed index page was
     never landed or failed in transport.
     """
-    ensure_raw_tables(spark, warehouse)
     latest = fetch.latest_responses(responses).persist()
     try:
         ts = _run_ts(run_ts, responses)
         standards, walk, failures = build_standards(catalog_sites, latest, ts, top_n)
-        reasons = refusal_reasons(walk)
-        if reasons:
-            raise IngestionRefused("needed index pages are missing: " + ", ".join(reasons))
+        missing, first = missing_pages(walk)
+        if missing:
+            raise IngestionRefused(f"{missing} needed index pages are missing, such as {first}; ingest_failures lists them all")
+        ensure_raw_tables(spark, warehouse)
         replace_table(standards, warehouse, RAW, "standards")
         replace_table(failures, warehouse, AUDIT, "standards_failures")
     finally:

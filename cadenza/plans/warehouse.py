@@ -118,19 +118,20 @@ def star_tests(star_tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def build_star_schema(spark: SparkSession, root: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+def build_star_schema(spark: SparkSession, root: str, warehouse: str | None = None, strict: bool = True) -> DataFrame:
     """Build and write the star from the raw layer, then run its schema tests.
 
-    Test results are written next to the star. A failing test marks the build
-    failed (raised with `strict`); the tables stay written either way.
+    Test results are written next to the star. A failing test fails the
+    build, unless `strict` is false; the tables stay written either way.
     Returns the written recordings fact.
     """
     wh = warehouse or default_warehouse(spark, root)
     tables = _write_star(spark, root, wh)
     replace_table(star_tests(tables), wh, MARTS, "star_tests")
+    # One row for each of the fixed set of tests.
     failed = read_written(spark, wh, MARTS, "star_tests").filter(~F.col("passed"))
     if strict and not failed.isEmpty():
-        raise StarTestsFailed(", ".join(r["test"] for r in failed.select("test").limit(20).collect()))
+        raise StarTestsFailed(", ".join(r["test"] for r in failed.select("test").collect()))
     return tables["fct_recordings"]
 
 

@@ -11,8 +11,8 @@ in arrival (received_at) order. Two jobs:
   on-time call;
 * a running summary per session (venue, first and last call, distinct calls
   and tunes), kept with applyInPandasWithState. A session's state holds its
-  distinct calls (one evening's worth) and is dropped once the watermark
-  passes its last call by more than the longest lateness allowed.
+  distinct calls (one evening's worth) and is never dropped, since a call may
+  arrive at any time; keep large logs in the RocksDB state store.
 
 Both write through idempotent per-batch changelog folders, and both resume
 from their checkpoint after a stop without losing or double-counting calls.
@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from cadenza.functions.text import epoch_micros
 from cadenza.operators.sessions import LATE_AFTER_SECONDS, delay_seconds, is_late
 from cadenza.sources.tables import SCHEMAS, schema
 from cadenza.streaming import changelog
@@ -47,8 +48,6 @@ SESSION_STATE_SCHEMA = schema(
     "call_ids ARRAY<BIGINT>, venues ARRAY<STRING>, slugs ARRAY<STRING>, "
     "first_called_at TIMESTAMP_NTZ, last_called_at TIMESTAMP_NTZ"
 )
-# Longest lateness a session summary waits for before its state is dropped.
-SESSION_STATE_HORIZON = "11 days"
 
 
 def read_calls(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -73,11 +72,11 @@ def start_call_counts(
     # the state of a window (one hour of one tune) is dropped with the watermark.
     on_time = (
         calls.filter(~is_late() & F.col("slug").isNotNull())
-        .withColumn("event_time", F.col("called_at").cast("timestamp"))
+        .withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("called_at"))))
         .withWatermark("event_time", delay)
         .groupBy("slug", F.window("event_time", "1 hour").alias("w"))
         .agg(F.size(F.collect_set("call_id")).cast("bigint").alias("n_calls"))
-        .select("slug", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "n_calls")
+        .select("slug", F.timestamp_add("MICROSECOND", F.unix_micros("w.start"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("window_start"), "n_calls")
     )
     late = (
         calls.filter(is_late())
@@ -124,9 +123,6 @@ def read_late_calls(spark: SparkSession, target: str) -> DataFrame:
 
 def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge new calls of one session into its state and emit its summary."""
-    if state.hasTimedOut:
-        state.remove()
-        return
     if state.exists:
         ids, venues, slugs, first, last = state.get
         known = dict(zip(list(ids), zip(list(venues), list(slugs))))
@@ -144,7 +140,6 @@ def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
     venues = [known[i][0] for i in ids]
     slugs = [known[i][1] for i in ids]
     state.update((ids, venues, slugs, pd.Timestamp(first).to_pydatetime(), pd.Timestamp(last).to_pydatetime()))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last).value // 1_000_000) + 11 * 24 * 3600 * 1000)
     counts = pd.Series(venues).value_counts()
     top = sorted(counts[counts == counts.max()].index)[0]
     yield pd.DataFrame(
@@ -167,11 +162,9 @@ def start_session_summary(
     calls = read_calls(spark, source, files_per_trigger)
     summaries = (
         calls.select("session_id", "call_id", "venue", "slug", "called_at")
-        .withColumn("event_time", F.col("called_at").cast("timestamp"))
-        .withWatermark("event_time", SESSION_STATE_HORIZON)
         .groupBy("session_id")
         .applyInPandasWithState(
-            _summarise, SUMMARY_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+            _summarise, SUMMARY_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
         )
     )
     path = f"{target.rstrip('/')}/summary"
