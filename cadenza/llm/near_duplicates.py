@@ -41,6 +41,8 @@ MEMBER_BITS = 23
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 1 << 18
 #: Clustered documents that one verifying task group gathers from small clusters.
 GATHERED_DOCUMENTS = 128
+#: Documents and index entries looked at for each partition of the index, to cut it evenly.
+SAMPLED_DOCUMENTS, SAMPLED_ENTRIES = 25, 200
 
 
 def shingle_sets(hasher: WordHasher, texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -84,6 +86,8 @@ def prefix_entries(shingles: np.ndarray, counts: np.ndarray, similarity: int) ->
     order = np.lexsort((shingles, counts))
     shingles, alone = shingles[order], counts[order] <= 1
     lacking = n * (100 - similarity) // 100
+    if np.count_nonzero(alone) > lacking:
+        return np.empty(0, np.uint64)
     entries = []
     for band in {n.bit_length(), max(1, -(-n * similarity // 100)).bit_length()}:
         classes = np.uint64(max(1, (1 << band) // 5))
@@ -128,7 +132,19 @@ def _summaries(size: int) -> Callable:
     return run
 
 
-def _entries(size: int, similarity: int, counts) -> Callable:
+def partitions_of(entries: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Partition of each (entry, node), where `cuts` (2 x n, sorted) begin all but the first."""
+    low, high = (np.searchsorted(cuts[0], entries, side) for side in ("left", "right"))
+    part, at_cut = low.copy(), np.flatnonzero(low < high)
+    for first in np.unique(low[at_cut]):
+        rows = at_cut[low[at_cut] == first]
+        part[rows] += np.searchsorted(cuts[1, first : high[rows[0]]], nodes[rows], "right")
+    return part.astype(np.int32)
+
+
+def _entries(size: int, similarity: int, counts, cuts: np.ndarray) -> Callable:
+    """Index entries of all documents with the partition that each belongs to."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold_case=True)
         for batch in batches:
@@ -137,11 +153,27 @@ def _entries(size: int, similarity: int, counts) -> Callable:
                 entries = [prefix_entries(x, seen(counts.value, x), similarity) for x in sets]
                 nodes = np.repeat(_set_names(sets)[0], [len(x) for x in entries])
                 pairs = np.unique(np.stack([np.concatenate(entries).view(np.int64), nodes]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["entry", "node"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (*pairs, partitions_of(*pairs, cuts)))], ["entry", "node", "part"])
 
     return run
 
 
+def _index(docs: DataFrame, n_docs: int, size: int, similarity: int, counts) -> DataFrame:
+    """Index entries, sorted and in even partitions; an entry that many nodes have is split.
+
+    Where the partitions begin is read off a few documents, since the entries of
+    all would have to be made twice otherwise. It changes no result.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = "entry long, node long, part int"
+    some = docs.sample(min(1.0, (1000 + SAMPLED_DOCUMENTS * parts) / max(1, n_docs)), seed=7)
+    some = some.mapInArrow(_entries(size, similarity, counts, np.empty((2, 0), np.int64)), kinds)
+    rows = sorted(some.orderBy(F.xxhash64("entry", "node")).limit(SAMPLED_ENTRIES * parts).select("entry", "node").collect())
+    cuts = np.array([rows[len(rows) * k // parts] for k in range(1, parts)] if rows else [], np.int64).reshape(-1, 2).T
+    entries = docs.mapInArrow(_entries(size, similarity, counts, cuts), kinds)
+    return entries.repartitionById(parts, "part").sortWithinPartitions("entry", "node").select("entry", "node")
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the nodes of each entry to its first node; rows come sorted by both.
 
@@ -173,14 +205,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1]), pa.array(ends[1])], names)
 
 
-def _candidate_edges(entries: DataFrame) -> DataFrame:
-    """Links that connect all nodes of each entry, as few as the nodes.
-
-    Range partitioning by entry and node splits an entry that many nodes have.
-    """
-    parts = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = entries.repartitionByRange(parts, "entry", "node").sortWithinPartitions("entry", "node")
-    runs = written(runs.mapInArrow(_runs, "entry long, src long, dst long"), "runs")
+def _candidate_edges(index: DataFrame) -> DataFrame:
+    """Links that connect all nodes of each entry, as few as the nodes."""
+    runs = written(index.mapInArrow(_runs, "entry long, src long, dst long"), "runs")
     ends = runs.where(F.col("entry").isNotNull())
     first = ends.groupBy("entry").agg(F.min("src").alias("src"))
     across = ends.select("entry", "dst").join(first, "entry").where(F.col("src") != F.col("dst"))
@@ -305,7 +332,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: int = 80) -> Dat
     found = written(docs.mapInArrow(_summaries(size), kinds), "shingles")
     sets = found.where(F.col("part").isNull()).drop("part", "cells")
     counts = spark.sparkContext.broadcast(merged_counts(found.where(F.col("part").isNotNull()), SKETCH_BITS))
-    edges = _candidate_edges(docs.where(F.col("doc_id").isNotNull()).mapInArrow(_entries(size, similarity, counts), "entry long, node long"))
+    edges = _candidate_edges(_index(docs.where(F.col("doc_id").isNotNull()), sets.count(), size, similarity, counts))
     clusters = components(edges)
     first = F.min(F.struct("doc_id", "text_key"))
     nodes = (

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.llm.near_duplicates import near_duplicates
+from cadenza.llm.near_duplicates import near_duplicates, partitions_of
 
 
 def brute_force(rows, size, similarity):
@@ -70,3 +71,11 @@ def test_large_cluster_is_compared_in_blocks(spark):
         rows.append((i, " ".join(words)))
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()}
     assert found == brute_force(rows, 3, 90)
+
+
+def test_partitions_follow_the_order_of_entries_and_nodes():
+    rng = random.Random(3)
+    cuts = sorted((rng.randrange(-4, 4), rng.randrange(9)) for _ in range(12))
+    pairs = [(entry, node) for entry in range(-6, 6) for node in range(-1, 10)]
+    found = partitions_of(*np.array(pairs).T, np.array(cuts).T)
+    assert found.tolist() == [sum(cut <= pair for cut in cuts) for pair in pairs]
