@@ -10,7 +10,7 @@ in arrival (received_at) order. Two jobs:
   because calls are read in arrival order, the watermark never passes an
   on-time call;
 * a running summary per session (venue, first and last call, distinct calls
-  and tunes), kept with applyInPandasWithState. A session's state holds its
+  and tunes), kept as a streaming aggregate. A session's state holds its
   distinct calls (one evening's worth) and is never dropped, since a call may
   arrive at any time; keep large logs in the RocksDB state store.
 
@@ -20,16 +20,9 @@ from their checkpoint after a stop without losing or double-counting calls.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from cadenza.functions.text import epoch_micros
 from cadenza.operators.sessions import LATE_AFTER_SECONDS, delay_seconds, is_late
@@ -44,10 +37,6 @@ SUMMARY_SCHEMA = schema(
     "session_id BIGINT, venue STRING, first_called_at TIMESTAMP_NTZ, last_called_at TIMESTAMP_NTZ, "
     "n_calls BIGINT, n_tunes BIGINT"
 )
-SESSION_STATE_SCHEMA = schema(
-    "call_ids ARRAY<BIGINT>, venues ARRAY<STRING>, slugs ARRAY<STRING>, "
-    "first_called_at TIMESTAMP_NTZ, last_called_at TIMESTAMP_NTZ"
-)
 
 
 def read_calls(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -121,36 +110,28 @@ def read_late_calls(spark: SparkSession, target: str) -> DataFrame:
     return changelog.read_appended(spark, f"{target.rstrip('/')}/late", LATE_SCHEMA).dropDuplicates(["call_id"])
 
 
-def _summarise(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new calls of one session into its state and emit its summary."""
-    if state.exists:
-        ids, venues, slugs, first, last = state.get
-        known = dict(zip(list(ids), zip(list(venues), list(slugs))))
-    else:
-        known, first, last = {}, None, None
-    for pdf in batches:
-        for call_id, venue, slug, called_at in zip(pdf["call_id"], pdf["venue"], pdf["slug"], pdf["called_at"]):
-            call_id = int(call_id)
-            if call_id not in known:
-                known[call_id] = (venue, None if pd.isna(slug) else slug)
-            ts = pd.Timestamp(called_at)
-            first = ts if first is None or ts < pd.Timestamp(first) else pd.Timestamp(first)
-            last = ts if last is None or ts > pd.Timestamp(last) else pd.Timestamp(last)
-    ids = list(known)
-    venues = [known[i][0] for i in ids]
-    slugs = [known[i][1] for i in ids]
-    state.update((ids, venues, slugs, pd.Timestamp(first).to_pydatetime(), pd.Timestamp(last).to_pydatetime()))
-    counts = pd.Series(venues).value_counts()
-    top = sorted(counts[counts == counts.max()].index)[0]
-    yield pd.DataFrame(
-        {
-            "session_id": [int(key[0])],
-            "venue": [top],
-            "first_called_at": [pd.Timestamp(first)],
-            "last_called_at": [pd.Timestamp(last)],
-            "n_calls": [len(ids)],
-            "n_tunes": [len({s for s in slugs if s is not None})],
-        }
+def summarise_sessions(calls: DataFrame) -> DataFrame:
+    """Summary of each session; a call delivered again counts once.
+
+    The venue is the one that most calls name, of several the first by name.
+    """
+    gathered = calls.groupBy("session_id").agg(
+        F.min("called_at").alias("first_called_at"),
+        F.max("called_at").alias("last_called_at"),
+        F.collect_set(F.struct("call_id", "venue", "slug")).alias("calls"),
+    )
+    venues = F.col("calls")["venue"]
+    votes = F.transform(
+        F.array_distinct(venues),
+        lambda v: F.struct((-F.size(F.filter(venues, lambda w: w == v))).alias("votes"), v.alias("venue")),
+    )
+    return gathered.select(
+        "session_id",
+        F.array_min(votes)["venue"].alias("venue"),
+        "first_called_at",
+        "last_called_at",
+        F.size("calls").cast("bigint").alias("n_calls"),
+        F.size(F.array_distinct(F.array_compact(F.col("calls")["slug"]))).cast("bigint").alias("n_tunes"),
     )
 
 
@@ -158,15 +139,7 @@ def start_session_summary(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True
 ) -> StreamingQuery:
     """Start the per-session summary stream; read results with read_session_summary."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    calls = read_calls(spark, source, files_per_trigger)
-    summaries = (
-        calls.select("session_id", "call_id", "venue", "slug", "called_at")
-        .groupBy("session_id")
-        .applyInPandasWithState(
-            _summarise, SUMMARY_SCHEMA, SESSION_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
-    )
+    summaries = summarise_sessions(read_calls(spark, source, files_per_trigger))
     path = f"{target.rstrip('/')}/summary"
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -1,80 +1,32 @@
 """Streaming upkeep of the candidate-hit table as search responses land.
 
-Search responses are read as a stream in fetched_at order. The final response
-of each query (greatest fetched_at, then status 200, then the smaller
-payload) is kept in per-query state with applyInPandasWithState; a query is
-emitted only when a new response beats the stored one. Each micro-batch then
-flattens just the emitted responses with the same JVM expressions as the
-batch job and writes them to a changelog keyed by query: usable responses
-replace the query's hits, unusable ones remove them (and are recorded as
-failures). The final table equals the batch flatten over all responses.
+The final response of each query (greatest fetched_at, then status 200, then the
+smaller payload) is a streaming aggregate. Each micro-batch flattens the final
+responses of the queries it touched with the same expressions as the batch job
+and writes them to a changelog keyed by query: usable responses replace the
+query's hits, unusable ones remove them. The final table equals the batch
+flatten over all responses. A second stream records every unusable response,
+also one that a better response follows at once.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
+from cadenza.operators.fetch import latest_by
 from cadenza.operators.search import HIT_COLUMNS, explode_hits, payload_verdict
 from cadenza.sources.tables import SCHEMAS, schema
 from cadenza.streaming import changelog
 
-RESPONSE_SCHEMA = schema("query STRING, status INT, payload STRING, fetched_at TIMESTAMP_NTZ")
 HITS_SCHEMA = schema(
     "query STRING, pos INT, track_id STRING, track_name STRING, artist_id STRING, artist_name STRING, "
     "n_artists INT, album_name STRING, album_release_date STRING, duration_ms INT"
 )
-BEST_STATE_SCHEMA = schema("status INT, payload STRING, fetched_at TIMESTAMP_NTZ")
 FAILURES_SCHEMA = schema("stage STRING, key STRING, reason STRING, fetched_at TIMESTAMP_NTZ")
 
 
-def _better(a, b) -> bool:
-    """Whether response a = (status, payload, fetched_at) beats b: newer first,
-    then status 200, then the smaller payload in byte order, a missing one last."""
-    if a[2] != b[2]:
-        return a[2] > b[2]
-    a200, b200 = a[0] == 200, b[0] == 200
-    if a200 != b200:
-        return a200
-    if a[1] is None or b[1] is None:
-        return a[1] is not None and b[1] is None
-    return a[1].encode("utf-8") < b[1].encode("utf-8")
-
-
-def _keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the best response of one query; emit it when it changes."""
-    best = None
-    if state.exists:
-        status, payload, fetched_at = state.get
-        best = (status, payload, fetched_at)
-    changed = False
-    for pdf in batches:
-        for status, payload, fetched_at in zip(pdf["status"], pdf["payload"], pdf["fetched_at"]):
-            status = None if pd.isna(status) else int(status)
-            payload = None if payload is None or (isinstance(payload, float) and pd.isna(payload)) else payload
-            cand = (status, payload, pd.Timestamp(fetched_at).to_pydatetime())
-            if best is None or _better(cand, best):
-                best, changed = cand, True
-    if changed:
-        state.update(best)
-        yield pd.DataFrame(
-            {
-                "query": [key[0]],
-                "status": pd.array([best[0]], dtype="Int32"),
-                "payload": [best[1]],
-                "fetched_at": [pd.Timestamp(best[2])],
-            }
-        )
-
-
 def read_responses(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     """Landed search responses as a stream, files taken in fetch order."""
     return (
@@ -86,18 +38,15 @@ def read_responses(spark: SparkSession, source: str, files_per_trigger: int = 1)
 
 def start_search_hits(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True
-) -> StreamingQuery:
-    """Start the stream; read results with read_search_hits and read_search_failures."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    responses = read_responses(spark, source, files_per_trigger)
-    latest = responses.groupBy("query").applyInPandasWithState(
-        _keep_latest, RESPONSE_SCHEMA, BEST_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+) -> list[StreamingQuery]:
+    """Start the hits stream and the failures stream; read results with read_search_hits and read_search_failures."""
+    responses = read_responses(spark, source, files_per_trigger).select("query", "status", "payload", "fetched_at")
+    latest = latest_by(responses, "query", "payload").drop("n_fetches")
     hits_path = f"{target.rstrip('/')}/hits"
     failures_path = f"{target.rstrip('/')}/failures"
+    verdict, n_items, items = payload_verdict(F.col("status"), F.col("payload"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        verdict, n_items, items = payload_verdict(F.col("status"), F.col("payload"))
+    def write_hits(batch: DataFrame, batch_id: int) -> None:
         judged = batch.select(
             "query", "fetched_at", verdict.alias("verdict"), n_items.alias("n_items"), items.alias("items")
         ).persist()
@@ -106,17 +55,23 @@ def start_search_hits(
             "query", *[F.lit(None).cast(f.dataType).alias(f.name) for f in HITS_SCHEMA.fields if f.name != "query"]
         ).withColumn(changelog.TOMBSTONE, F.lit(True))
         changelog.write_batch(hits.select(*HIT_COLUMNS, changelog.TOMBSTONE).unionByName(removed), hits_path, batch_id)
-        failed = judged.filter(~F.col("verdict").isin("ok", "empty")).select(
-            F.lit("search").alias("stage"), F.col("query").alias("key"), F.col("verdict").alias("reason"), "fetched_at"
-        )
-        changelog.append_batch(failed, failures_path, batch_id)
         judged.unpersist()
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write).option(
-        "checkpointLocation", f"{checkpoint.rstrip('/')}/hits"
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    def write_failures(batch: DataFrame, batch_id: int) -> None:
+        changelog.append_batch(batch, failures_path, batch_id)
+
+    failed = responses.select(
+        F.lit("search").alias("stage"), F.col("query").alias("key"), verdict.alias("reason"), "fetched_at"
+    ).filter(~F.col("reason").isin("ok", "empty"))
+
+    def start(df: DataFrame, mode: str, write, name: str) -> StreamingQuery:
+        writer = df.writeStream.outputMode(mode).foreachBatch(write).option(
+            "checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
+
+    return [start(latest, "update", write_hits, "latest-hits"), start(failed, "append", write_failures, "failures")]
 
 
 def read_search_hits(spark: SparkSession, target: str) -> DataFrame:
