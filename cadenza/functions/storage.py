@@ -56,9 +56,12 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def hadoop_delete(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created, through Hadoop's file system API."""
+def hadoop_move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder through Hadoop's file system API; parents of `target` are made."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    files = old.getFileSystem(conf)
+    files.mkdirs(new.getParent())
+    if not files.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")

@@ -1,9 +1,9 @@
-"""Written tables: a namespace per layer, full refresh through a staging copy.
+"""Written tables: a namespace per layer, full refresh by switching folders.
 
 A table is a Parquet folder `<warehouse>/<namespace>/<name>`. Replacing it
-first writes the new rows to a staging folder of this run, so a job that
-fails while computing leaves the stored table untouched; the final overwrite
-then copies finished files only.
+writes the new rows once, to a staging folder of this run, so a job that fails
+leaves the stored table untouched. Then the folders are switched: the former
+table moves to `<warehouse>/_replaced`, where it stays until someone clears it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cadenza.functions.storage import hadoop_delete, hadoop_path_exists
+from cadenza.functions.storage import hadoop_move, hadoop_path_exists
 
 
 def table_location(warehouse: str, namespace: str, name: str) -> str:
@@ -39,10 +39,19 @@ def replace_table(df: DataFrame, warehouse: str, namespace: str, name: str) -> s
     """Replace a table in full with `df`; empty input empties it."""
     spark = df.sparkSession
     path = table_location(warehouse, namespace, name)
-    staging = f"{warehouse.rstrip('/')}/_staging/{namespace}-{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
-    hadoop_delete(spark, staging)
+    version = f"{namespace}-{name}-{uuid.uuid4().hex[:12]}"
+    staging, replaced = (f"{warehouse.rstrip('/')}/{folder}/{version}" for folder in ("_staging", "_replaced"))
+    df.write.parquet(staging)
+    stored = hadoop_path_exists(spark, path)
+    if stored:
+        hadoop_move(spark, path, replaced)
+    try:
+        hadoop_move(spark, staging, path)
+    except Exception:
+        if stored:
+            hadoop_move(spark, replaced, path)
+        raise
+    spark.catalog.refreshByPath(path)
     return path
 
 

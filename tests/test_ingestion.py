@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.plans import ingestion
-from cadenza.plans.tables import read_written
+from cadenza.plans.tables import read_written, replace_table
 from cadenza.sources.tables import SCHEMAS
 
 BASE = "https://c.test"
@@ -123,3 +123,12 @@ def test_raw_tables_registered_in_catalog(spark, scratch_dir):
     spark.sql("REFRESH TABLE raw_catalog_test.standards")
     assert spark.table("raw_catalog_test.standards").count() == 2
     assert spark.table("raw_catalog_test.recordings").count() == 0
+
+
+def test_failed_write_keeps_the_stored_table(spark, scratch_dir):
+    for rows in (3, 5):
+        replace_table(spark.range(rows), scratch_dir, "raw", "numbers")
+        assert read_written(spark, scratch_dir, "raw", "numbers").count() == rows
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), scratch_dir, "raw", "numbers")
+    assert read_written(spark, scratch_dir, "raw", "numbers").count() == 5
