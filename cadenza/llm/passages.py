@@ -40,13 +40,14 @@ class Spans:
         runs, at = hasher.windows(words, half)
         text = np.searchsorted(words.first, at, side="right") - 1
         reach = half + 1
-        least, step = runs, 1
+        # A window takes more than `half` runs; shorter texts have none.
+        least, step = runs if len(runs) > half else runs[:0], 1
         while step * 2 <= reach:
             least = np.minimum(least[: len(least) - step], least[step:])
             step *= 2
         over = reach - step
         least = np.minimum(least[: len(least) - over], least[over:]) if over else least
-        whole = np.flatnonzero(text[: len(least)] == text[half : half + len(least)]) if len(runs) > half else np.empty(0, np.int64)
+        whole = np.flatnonzero(text[: len(least)] == text[half : half + len(least)])
         self.at, self.text = at[whole], text[whole]
         self.left, self.right = runs[whole], runs[whole + half]
         # The smallest hashes lie close together; scrambled, they fill the sketch evenly.

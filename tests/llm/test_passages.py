@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cadenza.llm.passages import without_repeated_passages
+from cadenza.llm.passages import Spans, without_repeated_passages
+from cadenza.llm.words import WordHasher
 
 
 def brute_force(rows, size):
@@ -42,5 +44,12 @@ def test_equals_brute_force(spark):
     assert found == brute_force(rows, 10)
 
 
+def test_texts_of_any_length_alone():
+    hasher = WordHasher()
+    for n in range(1, 61):
+        spans = Spans(hasher, hasher.words(pa.array([" ".join(f"w{i}" for i in range(n))])), 50)
+        assert spans.lengths.sum() == max(0, n - 49), n
+
+
 def test_empty_table(spark):
     assert without_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
