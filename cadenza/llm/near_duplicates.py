@@ -239,7 +239,7 @@ def _verify(size: int, similarity: int) -> Callable:
 
     def run(table: pa.Table) -> pa.Table:
         hasher = WordHasher(fold_case=True)
-        ids, cluster = (table.column(c).to_numpy() for c in ("node_id", "cluster"))
+        ids, cluster, copies = (table.column(c).to_numpy() for c in ("node_id", "cluster", "copies"))
         side = table.column("side").to_numpy()
         sets: list[np.ndarray] = []
         for batch in table.select(["text"]).combine_chunks().to_batches():
@@ -248,7 +248,7 @@ def _verify(size: int, similarity: int) -> Callable:
         found = []
         order = np.argsort(cluster, kind="stable")
         for members in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
-            left, right = members[side[members] <= 0], members[side[members] != 0]
+            left, right = members[side[members] <= 0], members[side[members] > 0]
             if side[members[0]] == 0:
                 right = left
             if not len(left) or not len(right):
@@ -256,7 +256,7 @@ def _verify(size: int, similarity: int) -> Callable:
             common = overlaps([sets[i] for i in left], [sets[i] for i in right])
             union = np.array([len(sets[i]) for i in left])[:, None] + np.array([len(sets[i]) for i in right]) - common
             linked = (100 * common >= similarity * union) & (ids[left][:, None] != ids[right])
-            for own, n in ((left, linked.sum(1)), *(() if right is left else ((right, linked.sum(0)),))):
+            for own, n in ((left, linked @ copies[right]), *(() if right is left else ((right, copies[left] @ linked),))):
                 found += [(ids[i], ids[i], k) for i, k in zip(own, n) if k]
             labels = {i: i for i in members}
             a, b = np.nonzero(linked)
@@ -284,7 +284,7 @@ def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
 def _verified(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, size: int, similarity: int) -> DataFrame:
     """Check every pair of documents within each cluster, block by block."""
     members = nodes.join(clusters, F.col("name_a") == F.col("id")).select(
-        "node_id", "node_text", F.col("label").alias("cluster"), "n_shingles"
+        "node_id", "node_text", F.col("label").alias("cluster"), "n_shingles", "copies"
     )
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
     sizes = sizes.where("n > 1").select(
@@ -301,6 +301,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, size: int,
         .select(
             "node_id",
             "cluster",
+            "copies",
             "text",
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
@@ -321,7 +322,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: int = 80) -> Dat
     `docs` has doc_id and text; `similarity` is a percentage of at least 60.
     Returns one row per input row: doc_id, text_key, n_shingles (distinct
     shingles), component_id (the smallest doc_id reachable by links, the own
-    one included) and n_links (linked documents with another shingle set).
+    one included) and n_links (linked documents with another shingle set, each copy
+    of such a document included).
     A text without words, or NULL, has no shingles and is linked with nothing.
     A row without doc_id links nothing and has no component. Rows that repeat a
     doc_id are one document for links, whatever their texts are.
@@ -338,8 +340,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: int = 80) -> Dat
     nodes = (
         sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy("name_a", "name_b", "n_shingles")
-        .agg(first.alias("first"))
-        .select("name_a", "name_b", "n_shingles", F.col("first.doc_id").alias("node_id"), F.col("first.text_key").alias("node_text"))
+        .agg(first.alias("first"), F.count_distinct("doc_id").alias("copies"))
+        .select("name_a", "name_b", "n_shingles", "copies", F.col("first.doc_id").alias("node_id"), F.col("first.text_key").alias("node_text"))
     )
     links = _verified(docs, nodes, clusters, size, similarity)
     same_id = sets.where("n_shingles > 0").join(nodes, ["name_a", "name_b", "n_shingles"]).where("doc_id != node_id")

@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 from cadenza.llm.near_duplicates import near_duplicates, partitions_of
 
 
-def brute_force(rows, size, similarity):
+def shingles(rows, size):
     sets = {}
     for doc_id, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         grams = {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
         sets[doc_id] = grams
+    return sets
+
+
+def links(rows, size, similarity):
+    sets = shingles(rows, size)
+    alike = lambda a, b: a != b and 100 * len(a & b) >= similarity * len(a | b)
+    return {i: sum(alike(own, other) for other in sets.values()) for i, own in sets.items()}
+
+
+def brute_force(rows, size, similarity):
+    sets = shingles(rows, size)
     label = {i: i for i in sets}
     ids = sorted(sets)
     for a in ids:
@@ -69,8 +80,10 @@ def test_large_cluster_is_compared_in_blocks(spark):
         for _ in range(rng.choice([1, 2, 3])):
             words[rng.randrange(120)] = f"own{i}-{rng.random()}"
         rows.append((i, " ".join(words)))
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()}
-    assert found == brute_force(rows, 3, 90)
+    rows += [(300 + i, rows[i // 4][1]) for i in range(40)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows, 3, 90)
+    assert {r.doc_id: r.n_links for r in found} == links(rows, 3, 90)
 
 
 def test_partitions_follow_the_order_of_entries_and_nodes():
