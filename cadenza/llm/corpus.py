@@ -71,7 +71,7 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Licences that documents state in a line or as their whole text."""
+    """Licences that documents state at any place."""
     return licence_matches(table(spark, root, "documents"))
 
 

@@ -47,3 +47,18 @@ def test_licences(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: [(m.name, round(m.dice, 2)) for m in r.licences] for r in licence_matches(docs, 0.95).collect()}
     assert found == {1: [("MIT", 1.0)], 2: [("Apache-2.0", 1.0)], 3: [], 4: [], 5: [], 6: [("GPL-3.0", 1.0)]}
+
+
+def test_licences_at_any_place(spark):
+    # Made up for the test.
+    rows = [
+        (1, "Released under the MIT License. See LICENSE for details."),
+        (2, "Prose before it. This work is licensed under the GNU\nGeneral Public License, version 2. Prose after it."),
+        (3, "This work is licensed under the new GNU General Public License, version 2, as we said."),
+        (4, "the MIT License"),
+        (5, "It was released under the moon, and the MIT licence of a poet was not."),
+        (6, "Copyright 2020 A. Body\n\nPermission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\ndocumentation files (the \"Software\"), to deal in the Software"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [m.name for m in r.licences] for r in licence_matches(docs).collect()}
+    assert found == {1: ["MIT"], 2: ["GPL-2.0"], 3: ["GPL-2.0"], 4: [], 5: [], 6: ["MIT"]}
