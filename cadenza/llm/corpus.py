@@ -7,11 +7,15 @@ compared and stored for every document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.byte_pairs import decode, encode, read_ranks
 from cadenza.llm.contamination import contamination
 from cadenza.llm.exact_copies import exact_copies
+from cadenza.llm.fill_middle import fill_in_middle, restore_order
 from cadenza.llm.licences import licence_matches
 from cadenza.llm.mixing import mixing_rates
 from cadenza.llm.near_duplicates import near_duplicates
@@ -106,3 +110,28 @@ def documents_with_private_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(of(*base)), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def fill_in_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Half of all documents with their middle moved to the end, and each text restored from that."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = restore_order(fill_in_middle(docs, seed=42, fim_percent=50, spm_percent=80).drop("text"))
+    return found.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def tokenized_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Byte-level BPE tokens of all documents, and the bytes that they decode to.
+
+    `vocabulary` is a file of token ranks, by default byte_bpe_50k.tiktoken in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    found = decode(encode(table(spark, root, "documents"), ranks), ranks)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
