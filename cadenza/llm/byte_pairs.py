@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bytes of text that share one numbering of words.
 SLICE_BYTES = 16 << 20
 WORDS_IN_BATCH = 1 << 16
+#: How many words of a task are gathered before their ids go back to the slices.
+WORDS_SENT_BACK = 1 << 20
 
 
 def _byte_set(*members: int) -> np.ndarray:
@@ -72,7 +74,22 @@ def _numbered_words(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.nd
     content = hashlib.blake2b(np.ascontiguousarray(data), digest_size=8)
     content.update(offsets.astype(np.int64))
     key = int.from_bytes(content.digest(), "big", signed=True)
-    return coded.dictionary, coded.indices.to_numpy().astype(np.int32), np.diff(np.searchsorted(starts, offsets)), key
+    # Frequent words get small numbers, which take less room.
+    appeared = coded.indices.to_numpy()
+    by_use = np.argsort(-np.bincount(appeared, minlength=len(coded.dictionary)), kind="stable")
+    numbers = np.empty(len(by_use), np.int32)
+    numbers[by_use] = np.arange(len(by_use), dtype=np.int32)
+    return coded.dictionary.take(pa.array(by_use)), numbers[appeared], np.diff(np.searchsorted(starts, offsets)), key
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compress integers below 2**31, their first, second, third and last bytes side by side."""
+    return pa.compress(values.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, count).T).view(np.int32).reshape(count)
 
 
 def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -114,13 +131,30 @@ def _slice_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             pa.array([len(words)], pa.int32()),
             pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
             pa.array([counts], pa.list_(pa.int64())),
-            pa.array([pa.compress(numbers.tobytes(), codec="zstd", asbytes=True)]),
+            pa.array([_packed(numbers)]),
         ]
         yield pa.RecordBatch.from_arrays(columns, names=["slice", "n_distinct", "doc_ids", "counts", "numbers"])
 
 
+def _ids_by_slice(words: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row for each slice: numbers of some of its words (as steps), ids per word and the ids."""
+    words = pa.Table.from_batches(words)
+    slices, numbers = words.column("slice").to_numpy(), words.column("number").to_numpy()
+    order = np.lexsort((numbers, slices))
+    slices, numbers, ids = slices[order], numbers[order], words.column("ids").combine_chunks().take(pa.array(order))
+    sizes, flat = pc.list_value_length(ids).to_numpy(), ids.flatten().to_numpy()
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(slices)) + 1, [len(slices)]])
+    rows = [
+        (slices[low], high - low, _packed(np.diff(numbers[low:high], prepend=0)), _packed(sizes[low:high]), _packed(flat[ends[low] : ends[high]]))
+        for low, high in zip(cuts, cuts[1:])
+    ]
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["slice", "n", "steps", "sizes", "ids"])
+
+
 def _encoder(ranks: dict[bytes, int]) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Words come sorted, so one that was encoded already can only be the last of the batch before."""
         vocabulary = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         last: dict[bytes, list[int]] = {}
@@ -132,25 +166,44 @@ def _encoder(ranks: dict[bytes, int]) -> Callable:
             found = pa.array(ids, pa.list_(pa.int32())).take(coded.indices)
             yield pa.RecordBatch.from_arrays([batch.column("slice"), batch.column("number"), found], names=["slice", "number", "ids"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send ids back in few large rows: single ones would take four times the room."""
+        waiting: list[pa.RecordBatch] = []
+        for batch in encoded(batches):
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= WORDS_SENT_BACK:
+                yield _ids_by_slice(waiting)
+                waiting = []
+        if sum(map(len, waiting)):
+            yield _ids_by_slice(waiting)
+
     return run
 
 
 def _assembled(documents: pa.Table, words: pa.Table) -> pa.Table:
     """Put the documents of a slice together from the ids of its words."""
-    numbers = words.column("number").to_numpy()
-    n = documents.column("n_distinct")[0].as_py()
-    row = np.full(n, -1)
-    row[numbers] = np.arange(len(numbers))
-    if n and row.min() < 0:
+    sizes = np.zeros(documents.column("n_distinct")[0].as_py(), np.int64)
+    starts = np.zeros(len(sizes), np.int64)
+    parts, at = [np.zeros(0, np.int32)], 0
+    for row in words.to_pylist():
+        numbers = np.cumsum(_unpacked(row["steps"], row["n"]))
+        own = _unpacked(row["sizes"], row["n"]).astype(np.int64)
+        sizes[numbers], starts[numbers] = own, at + np.cumsum(own) - own
+        at += int(own.sum())
+        parts.append(_unpacked(row["ids"], int(own.sum())))
+    if not sizes.all():
         raise ValueError("the documents changed between two reads; write them to a table first")
-    by_number = words.column("ids").combine_chunks().take(pa.array(row))
+    ids = np.concatenate(parts)
     found = []
-    for doc_ids, counts, packed in zip(*(documents.column(c) for c in ("doc_ids", "counts", "numbers"))):
-        counts = counts.values.to_numpy()
-        order = np.frombuffer(pa.decompress(packed.as_py(), 4 * int(counts.sum()), codec="zstd"), np.int32)
-        ids = by_number.take(pa.array(order))
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])[np.concatenate([[0], np.cumsum(counts)])]
-        found.append(pa.table({"doc_id": doc_ids.values, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten())}))
+    for row in documents.to_pylist():
+        counts = np.array(row["counts"], np.int64)
+        order = _unpacked(row["numbers"], int(counts.sum()))
+        # Where each token of the documents lies among the ids: its word's start and its place in the word.
+        own = sizes[order]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        places = np.repeat(starts[order] - ends[:-1], own) + np.arange(ends[-1])
+        texts = pa.array(ends[np.concatenate([[0], np.cumsum(counts)])], pa.int32())
+        found.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.ListArray.from_arrays(texts, pa.array(ids[places]))}))
     return pa.concat_tables(found)
 
 
@@ -164,7 +217,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     words = texts.mapInArrow(_slice_words, "slice long, number int, word binary")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encoder(ranks), "slice long, number int, ids array<int>")
+    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(_encoder(ranks), "slice long, n int, steps binary, sizes binary, ids binary")
     documents = texts.mapInArrow(_slice_documents, "slice long, n_distinct int, doc_ids array<long>, counts array<long>, numbers binary")
     return documents.groupBy("slice").cogroup(encoded.groupBy("slice")).applyInArrow(_assembled, "doc_id long, ids array<int>")
 
