@@ -182,12 +182,12 @@ def _encoder(ranks: dict[bytes, int]) -> Callable:
 
 def _assembled(documents: pa.Table, words: pa.Table) -> pa.Table:
     """Put the documents of a slice together from the ids of its words."""
-    sizes = np.zeros(documents.column("n_distinct")[0].as_py(), np.int64)
-    starts = np.zeros(len(sizes), np.int64)
+    sizes = np.zeros(documents.column("n_distinct")[0].as_py(), np.int32)
+    starts = np.zeros(len(sizes), np.int32)
     parts, at = [np.zeros(0, np.int32)], 0
     for row in words.to_pylist():
         numbers = np.cumsum(_unpacked(row["steps"], row["n"]))
-        own = _unpacked(row["sizes"], row["n"]).astype(np.int64)
+        own = _unpacked(row["sizes"], row["n"])
         sizes[numbers], starts[numbers] = own, at + np.cumsum(own) - own
         at += int(own.sum())
         parts.append(_unpacked(row["ids"], int(own.sum())))
@@ -200,8 +200,10 @@ def _assembled(documents: pa.Table, words: pa.Table) -> pa.Table:
         order = _unpacked(row["numbers"], int(counts.sum()))
         # Where each token of the documents lies among the ids: its word's start and its place in the word.
         own = sizes[order]
-        ends = np.concatenate([[0], np.cumsum(own)])
-        places = np.repeat(starts[order] - ends[:-1], own) + np.arange(ends[-1])
+        ends = np.zeros(len(own) + 1, np.int32)
+        np.cumsum(own, out=ends[1:])
+        places = np.repeat(starts[order] - ends[:-1], own)
+        places += np.arange(ends[-1], dtype=np.int32)
         texts = pa.array(ends[np.concatenate([[0], np.cumsum(counts)])], pa.int32())
         found.append(pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.ListArray.from_arrays(texts, pa.array(ids[places]))}))
     return pa.concat_tables(found)
