@@ -16,8 +16,9 @@ def consensus_canon(staged_standards: DataFrame) -> DataFrame:
     per = best.groupBy("slug").agg(
         F.count(F.lit(1)).alias("n_lists"),
         F.min("r").cast("int").alias("best_rank"),
-        (F.sum(1.0 / F.col("r")) / n_lists_total).alias("score"),
-    )
+        # Decimals add up to the same sum in any order, so equal scores stay equal.
+        F.round(F.sum(F.lit(1).cast("decimal(20,18)") / F.col("r")), 15).alias("total"),
+    ).withColumn("score", F.col("total").cast("double") / n_lists_total)
     return competition_rank(per, "score", "consensus_rank", counts_only=False).select(
         "slug", "n_lists", "best_rank", "score", "consensus_rank"
     )

@@ -64,6 +64,48 @@ def longevity_score(dim_standards: DataFrame, recordings: DataFrame) -> DataFram
     return dim_standards.select("slug").join(per, "slug", "left")
 
 
+def artist_longevity(recordings: DataFrame) -> DataFrame:
+    """First and last release year, active decades and longevity score of each artist.
+
+    An artist without a dated recording has NULLs.
+    """
+    per = recordings.groupBy("artist_id").agg(
+        F.min(F.year("release_date")).alias("first_year"),
+        F.max(F.year("release_date")).alias("last_year"),
+        F.array_sort(F.collect_set(decade_of(F.year("release_date")))).alias("decades"),
+    )
+    n = F.size("decades")
+    span = ((decade_of(F.col("last_year")) - decade_of(F.col("first_year"))) / 10 + 1).cast("int")
+    score = (F.col("last_year") - F.col("first_year") + 1).cast("double") * n / span
+    known = F.col("first_year").isNotNull()
+    return per.select(
+        "artist_id",
+        "first_year",
+        "last_year",
+        F.when(known, F.col("decades")).alias("decades"),
+        F.when(known, n).alias("n_decades"),
+        span.alias("span_decades"),
+        score.alias("score"),
+    )
+
+
+def listening_guide(fct: DataFrame, dim_standards: DataFrame, dim_artists: DataFrame) -> DataFrame:
+    """The recording to learn each standard from on each instrument: the most reissued one.
+
+    Ties go to the earliest release, then to the smallest track id. The best
+    recording is a minimum, so a standard recorded by everyone is reduced in each task.
+    """
+    artists = dim_artists.filter(F.col("primary_instrument").isNotNull()).select(
+        "artist_id", "artist_name", F.col("primary_instrument").alias("instrument")
+    )
+    order = F.struct((-F.col("n_versions")).alias("neg"), F.col("date_key").isNull().alias("undated"), "date_key", "track_id", "artist_id", "artist_name", "n_versions")
+    best = fct.join(artists, "artist_id").groupBy("standard_slug", "instrument").agg(F.min(order).alias("b"), F.count(F.lit(1)).alias("n_recordings"))
+    titles = dim_standards.select(F.col("slug").alias("standard_slug"), "title")
+    return best.join(titles, "standard_slug", "left").select(
+        "standard_slug", "instrument", "title", "b.track_id", "b.artist_id", "b.artist_name", "b.n_versions", "n_recordings"
+    )
+
+
 def canon_vs_sessions(dim_standards: DataFrame, call_counts: DataFrame) -> DataFrame:
     """Canon rank against rank by session calls; tunes on either side are kept."""
     calls = competition_rank(call_counts.select("slug", "n_calls"), "n_calls", "call_rank")

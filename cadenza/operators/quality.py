@@ -97,6 +97,19 @@ def check_relationships(
     )
 
 
+def row_differences(stored: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that two tables hold a different number of times, compared on `columns`.
+
+    n_stored and n_new count them. NULLs are equal. Repeats are counted in each
+    task first, so a row repeated millions of times moves as one.
+    """
+    sides = stored.select(*columns, F.lit(1).alias("s"), F.lit(0).alias("n")).unionByName(
+        new.select(*columns, F.lit(0).alias("s"), F.lit(1).alias("n"))
+    )
+    counted = sides.groupBy(*columns).agg(F.sum("s").alias("n_stored"), F.sum("n").alias("n_new"))
+    return counted.filter(F.col("n_stored") != F.col("n_new"))
+
+
 def load_audit(standards: DataFrame, recordings: DataFrame) -> DataFrame:
     """Row counts of both raw tables, then hits per distinct standards slug (zeros included)."""
     tables = (
@@ -116,22 +129,29 @@ def load_audit(standards: DataFrame, recordings: DataFrame) -> DataFrame:
     return tables.unionByName(per_slug)
 
 
+def not_null(df: DataFrame, table: str, col: str) -> DataFrame:
+    """Test that a column has no NULL: test, n_failures."""
+    return df.agg(F.count_if(F.col(col).isNull()).alias("n_failures")).select(
+        F.lit(f"not_null:{table}.{col}").alias("test"), "n_failures"
+    )
+
+
+def unique(df: DataFrame, table: str, col: str) -> DataFrame:
+    """Test that no value occurs twice in a column: test, n_failures."""
+    dup = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return dup.agg(F.count(F.lit(1)).alias("n_failures")).select(F.lit(f"unique:{table}.{col}").alias("test"), "n_failures")
+
+
+def key_tests(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Test that a key is never NULL and never repeated: test, n_failures, passed."""
+    return not_null(df, table, key).unionByName(unique(df, table, key)).withColumn("passed", F.col("n_failures") == 0)
+
+
 def star_tests(
     dim_standards: DataFrame, dim_artists: DataFrame, dim_dates: DataFrame, fct: DataFrame
 ) -> DataFrame:
     """Schema tests of the star: one row per test with n_failures and passed."""
 
-    def not_null(df, table, col):
-        return df.agg(F.count_if(F.col(col).isNull()).alias("n_failures")).select(
-            F.lit(f"not_null:{table}.{col}").alias("test"), "n_failures"
-        )
-
-    def unique(df, table, col):
-        dup = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        return dup.agg(F.count(F.lit(1)).alias("n_failures")).select(
-            F.lit(f"unique:{table}.{col}").alias("test"), "n_failures"
-        )
-
     def relationship(child, ccol, parent, pcol, name):
         orphans = child.filter(F.col(ccol).isNotNull()).join(
             parent.select(F.col(pcol).alias(ccol)).distinct(), ccol, "left_anti"

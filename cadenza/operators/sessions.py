@@ -59,8 +59,8 @@ def call_counts(calls: DataFrame) -> DataFrame:
     )
 
 
-def resolve_called_titles(calls: DataFrame, standards: DataFrame) -> DataFrame:
-    """Match typed titles of calls without a slug to standards by title key."""
+def with_resolved_titles(calls: DataFrame, standards: DataFrame) -> DataFrame:
+    """Add title_key, resolved_slug and resolution: the standard that a typed title means."""
     known = (
         standards.filter(F.col("slug").isNotNull())
         .select(title_key(F.col("title")).alias("title_key"), "slug")
@@ -69,21 +69,42 @@ def resolve_called_titles(calls: DataFrame, standards: DataFrame) -> DataFrame:
         .groupBy("title_key")
         .agg(F.count(F.lit(1)).alias("n_candidates"), F.min("slug").alias("only_slug"))
     )
-    unresolved = calls.filter(F.col("slug").isNull()).select(
-        "call_id", "called_title", title_key(F.col("called_title")).alias("title_key")
-    )
     resolution = (
         F.when(F.col("title_key").isNull(), "no_title")
         .when(F.col("n_candidates") == 1, "resolved")
         .when(F.col("n_candidates") > 1, "ambiguous")
         .otherwise("unknown")
     )
-    return unresolved.join(known, "title_key", "left").select(
-        "call_id",
-        "called_title",
-        "title_key",
-        F.when(F.col("n_candidates") == 1, F.col("only_slug")).alias("resolved_slug"),
-        resolution.alias("resolution"),
+    keyed = calls.withColumn("title_key", title_key(F.col("called_title")))
+    return (
+        keyed.join(known, "title_key", "left")
+        .withColumn("resolved_slug", F.when(F.col("n_candidates") == 1, F.col("only_slug")))
+        .withColumn("resolution", resolution)
+        .drop("n_candidates", "only_slug")
+    )
+
+
+def resolve_called_titles(calls: DataFrame, standards: DataFrame) -> DataFrame:
+    """Match typed titles of calls without a slug to standards by title key."""
+    unresolved = calls.filter(F.col("slug").isNull()).select("call_id", "called_title")
+    return with_resolved_titles(unresolved, standards).select("call_id", "called_title", "title_key", "resolved_slug", "resolution")
+
+
+def fct_session_calls(session_calls: DataFrame, standards: DataFrame, dim_standards: DataFrame) -> DataFrame:
+    """One clean row per call, with its tune found from the typed title where the app gave none.
+
+    Calls with and without a slug take separate ways, so only the few without one
+    meet the table of titles. in_canon tells whether the tune is a known standard.
+    """
+    given = unique_calls(session_calls, F.col("slug").isNotNull()).withColumns(
+        {"standard_slug": F.col("slug"), "resolution": F.lit("given")}
+    )
+    typed = with_resolved_titles(unique_calls(session_calls, F.col("slug").isNull()), standards).withColumn("standard_slug", F.col("resolved_slug"))
+    columns = ["call_id", "session_id", "venue", "caller", "called_at", "standard_slug", "resolution", "music_key"]
+    calls = given.select(*columns).unionByName(typed.select(*columns))
+    canon = dim_standards.select(F.col("slug").alias("standard_slug"), F.lit(True).alias("known"))
+    return calls.join(canon, "standard_slug", "left").select(
+        *columns[:-1], F.coalesce("known", F.lit(False)).alias("in_canon"), music_key(F.col("music_key")).alias("music_key")
     )
 
 
@@ -234,6 +255,70 @@ def late_calls(calls: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -
     )
 
 
+def next_tunes(transitions: DataFrame, k: int = 5) -> DataFrame:
+    """The k likeliest tunes after each tune, from counts of tune_transitions.
+
+    share is among all moves to another tune. A tune's followers are at most as
+    many as there are tunes, so one window per tune stays small.
+    """
+    moves = transitions.filter(F.col("from_slug") != F.col("to_slug"))
+    tune = Window.partitionBy("from_slug")
+    position = F.row_number().over(tune.orderBy(F.col("n_transitions").desc(), "to_slug"))
+    return (
+        moves.select("from_slug", position.cast("int").alias("position"), "to_slug", "n_transitions", F.sum("n_transitions").over(tune).alias("total"))
+        .filter(F.col("position") <= k)
+        .select("from_slug", "position", "to_slug", "n_transitions", (F.col("n_transitions") / F.col("total")).alias("share"))
+    )
+
+
+def practice_list(calls: DataFrame, k: int = 10) -> DataFrame:
+    """Tunes often called at the sessions a caller attends that they never called themselves.
+
+    Each session's tunes are counted before they meet its callers, so a call is
+    not repeated for every caller; a session is one evening, which bounds both.
+    """
+    named = calls.filter(F.col("caller").isNotNull())
+    attended = named.select("session_id", "caller").distinct()
+    played = calls.filter(F.col("slug").isNotNull()).groupBy("session_id", "slug").agg(F.count(F.lit(1)).alias("n"))
+    own = named.filter(F.col("slug").isNotNull()).select("caller", "slug").distinct()
+    heard = attended.join(played, "session_id").groupBy("caller", "slug").agg(
+        F.sum("n").alias("n_calls"), F.count(F.lit(1)).alias("n_sessions")
+    )
+    position = F.row_number().over(Window.partitionBy("caller").orderBy(F.col("n_calls").desc(), "slug"))
+    return (
+        heard.join(own, ["caller", "slug"], "left_anti")
+        .withColumn("position", position.cast("int"))
+        .filter(F.col("position") <= k)
+        .select("caller", "position", "slug", "n_calls", "n_sessions")
+    )
+
+
+def shared_caller_names(session_calls: DataFrame) -> DataFrame:
+    """Sessions of each caller name that overlap in time, and how many people that takes.
+
+    A caller is at a session from their first to their last call. Arrivals and
+    departures are counted in order of time: an arrival clashes with everyone who
+    is there already, so no pair of sessions is ever built. The count is carried
+    from day to day, and a busy name's days are counted apart from each other.
+    """
+    stays = session_calls.filter(F.col("caller").isNotNull()).groupBy("caller", "session_id").agg(
+        F.min("called_at").alias("first"), F.max("called_at").alias("last")
+    )
+    # An arrival at the moment of a departure comes first: both are there at that moment.
+    moves = stays.select(
+        "caller",
+        F.explode(F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("step")), F.struct(F.col("last").alias("at"), F.lit(-1).alias("step")))).alias("m"),
+    ).select("caller", "m.at", "m.step", F.to_date("m.at").alias("day"))
+    days = moves.groupBy("caller", "day").agg(F.sum("step").alias("change"))
+    before = F.sum("change").over(Window.partitionBy("caller").orderBy("day")) - F.col("change")
+    in_day = Window.partitionBy("caller", "day").orderBy("at", F.col("step").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    there = moves.withColumn("moved", F.sum("step").over(in_day)).join(days.select("caller", "day", before.alias("before")), ["caller", "day"])
+    arrivals = there.filter("step = 1").withColumn("present", F.col("before") + F.col("moved"))
+    return arrivals.groupBy("caller").agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.sum(F.col("present") - 1).alias("n_clashes"), F.max("present").alias("min_people")
+    )
+
+
 def duplicate_calls(session_calls: DataFrame) -> DataFrame:
     """call_ids delivered more than once, with their delivery count."""
     return (

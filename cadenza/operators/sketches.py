@@ -7,7 +7,7 @@ and never gather a group's values in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import era_of
@@ -26,6 +26,27 @@ def approx_distinct_artists(recordings: DataFrame, precision: int = DISTINCT_PRE
     )
 
 
+def yearly_artist_sketches(recordings: DataFrame, precision: int = DISTINCT_PRECISION) -> DataFrame:
+    """One sketch of the artists for each release year: year, artists (a few kilobytes)."""
+    dated = recordings.filter(F.col("release_date").isNotNull() & F.col("artist_id").isNotNull())
+    return dated.groupBy(F.year("release_date").alias("year")).agg(F.hll_sketch_agg("artist_id", F.lit(precision)).alias("artists"))
+
+
+def artists_between_years(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct artists for every range of years, from one sketch a year.
+
+    A year's sketch is sent to each first year that a range with it can start
+    from, and sketches are merged in order of years, so each range adds one year
+    to the range before it.
+    """
+    years = sketches.agg(F.collect_set("year")).scalar()
+    first = F.explode(F.filter(years, lambda y: y <= F.col("year"))).alias("first_year")
+    so_far = Window.partitionBy("first_year").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    return sketches.select(first, "year", "artists").select(
+        "first_year", F.col("year").alias("last_year"), F.hll_sketch_estimate(F.hll_union_agg("artists").over(so_far)).cast("double").alias("est_artists")
+    )
+
+
 def approx_duration_quantiles(recordings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile durations per era of release."""
     dated = recordings.filter(F.col("release_date").isNotNull() & F.col("duration_ms").isNotNull()).select(

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.storage import default_warehouse
 from cadenza.functions.text import search_query
-from cadenza.operators import detail, fetch, index, quality, search
+from cadenza.operators import detail, fetch, history, index, quality, search
 from cadenza.plans.layers import Songbook
-from cadenza.plans.tables import ensure_table, read_written, register_tables, replace_table
+from cadenza.plans.tables import ensure_table, has_table, read_written, register_tables, replace_table
 from cadenza.sources.tables import SCHEMAS
 
 RAW = "raw"
 AUDIT = "audit"
+HISTORY = "history"
+ARCHIVE = "archive"
 STANDARDS_SCHEMA = SCHEMAS["standards"]
 RECORDINGS_SCHEMA = SCHEMAS["recordings"]
 
@@ -187,8 +189,8 @@ def write_recordings(
 
     Raises IngestionRefused, writing nothing, when `standards` has no rows.
     """
-    ensure_raw_tables(spark, warehouse)
     require_rows(standards, "standards")
+    ensure_raw_tables(spark, warehouse)
     ts = _run_ts(run_ts, search_responses)
     recordings = search.collect_candidates(standards, search_responses, ts, limit)
     replace_table(recordings, warehouse, RAW, "recordings")
@@ -270,6 +272,61 @@ def ingest_failures(spark: SparkSession, root: str, top_n: int | None = index.DE
     )
 
 
+def landed_load(book: Songbook, top_n: int = 1000) -> DataFrame:
+    """The standards rows that the landed pages give, each list dated by its latest index page."""
+    sites, latest = book.table("catalog_sites"), book.latest_responses
+    ranked = index.ranked_entries(sites, latest, top_n)
+    pages = ranked.select("catalog_id", "page_no").distinct().join(index.index_requests(sites), ["catalog_id", "page_no"])
+    dates = pages.join(latest.select("url", "fetched_at"), "url").groupBy("catalog_id").agg(F.max("fetched_at").alias("listed_at"))
+    needed = latest.join(ranked.select(F.col("detail_url").alias("url")).distinct(), "url", "left_semi")
+    return assemble_standards(ranked.join(dates, "catalog_id"), detail.parse_detail_pages(needed), F.col("listed_at"))
+
+
+def entry_history(book: Songbook, recorded: DataFrame | None = None) -> DataFrame:
+    """Versions of all list entries: what is recorded, or else the stored load, and then the landed pages."""
+    nothing = book.spark.createDataFrame([], history.HISTORY_SCHEMA)
+    past = recorded if recorded is not None else history.record_load(nothing, book.table("standards"))
+    return history.record_load(past, landed_load(book))
+
+
+def standards_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Record the landed load of every list in the stored history; return the history.
+
+    A first run starts from the stored standards table. Loads that were recorded
+    already change nothing, so the job may run after every landing.
+    """
+    wh = warehouse or default_warehouse(spark, root)
+    known = has_table(spark, wh, HISTORY, "standards_history")
+    recorded = read_written(spark, wh, HISTORY, "standards_history", history.HISTORY_SCHEMA) if known else None
+    replace_table(entry_history(Songbook(spark, root), recorded), wh, HISTORY, "standards_history")
+    return read_written(spark, wh, HISTORY, "standards_history", history.HISTORY_SCHEMA)
+
+
+def preview_recordings_refresh(spark: SparkSession, root: str, limit: int = search.DEFAULT_LIMIT) -> DataFrame:
+    """Rows that a refresh of the recordings table would add, lose or repeat a different number of times.
+
+    With no stored standards the refresh would refuse, so there are no rows.
+    """
+    book = Songbook(spark, root)
+    columns = [name for name in RECORDINGS_SCHEMA.names if name != "ingested_at"]
+    standards, stored = book.table("standards"), book.table("recordings")
+    never = F.lit(None).cast("timestamp_ntz")
+    new = search.collect_candidates(standards, book.table("search_responses"), never, limit)
+    differences = quality.row_differences(stored, new, columns)
+    return differences.filter(standards.agg(F.count(F.lit(1)) > 0).scalar())
+
+
+def archive_search_hits(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store each search's usable hits as one nested row with all their artists.
+
+    Readers of the table load only the fields that they name, such as
+    `hits.track_name`; search.unfold_hits gives one row per hit again.
+    """
+    wh = warehouse or default_warehouse(spark, root)
+    replace_table(search.nested_hits(Songbook(spark, root).table("search_responses")), wh, ARCHIVE, "search_hits")
+    return read_written(spark, wh, ARCHIVE, "search_hits")
+
+
 def fetch_health(spark: SparkSession, root: str) -> DataFrame:
     """Fetch counts per host and outcome."""
     return fetch.fetch_health(Songbook(spark, root).table("responses"))

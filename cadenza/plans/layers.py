@@ -71,6 +71,10 @@ class Songbook:
         """Session calls with repeat deliveries removed."""
         return sessions.unique_calls(self.table("session_calls"))
 
+    @cached_property
+    def fct_session_calls(self) -> DataFrame:
+        return sessions.fct_session_calls(self.table("session_calls"), self.table("standards"), self.dim_standards)
+
     def calls_where(self, condition: Column) -> DataFrame:
         """Session calls meeting `condition`, repeat deliveries removed after filtering."""
         return sessions.unique_calls(self.table("session_calls"), condition)

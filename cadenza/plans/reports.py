@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadenza.functions.storage import default_warehouse
 from cadenza.operators import canon, graph, index, metrics, similarity, sketches
 from cadenza.plans.layers import Songbook
+from cadenza.plans.tables import read_written, replace_table
 
 
 def most_recorded(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -127,6 +129,28 @@ def approx_distinct_artists(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_distinct_artists(Songbook(spark, root).table("recordings"))
 
 
+def artists_between_years(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Estimated artists for every range of release years.
+
+    Writes one small sketch per year first; the ranges are answered from those
+    alone, as any later question can be.
+    """
+    wh = warehouse or default_warehouse(spark, root)
+    replace_table(sketches.yearly_artist_sketches(Songbook(spark, root).deduped), wh, "marts", "artists_by_year")
+    return sketches.artists_between_years(read_written(spark, wh, "marts", "artists_by_year"))
+
+
+def artist_longevity(spark: SparkSession, root: str) -> DataFrame:
+    """How long and how steadily each artist has released recordings of standards."""
+    return metrics.artist_longevity(Songbook(spark, root).deduped)
+
+
+def listening_guide(spark: SparkSession, root: str) -> DataFrame:
+    """For each standard and instrument, the recording that was reissued most often."""
+    book = Songbook(spark, root)
+    return metrics.listening_guide(book.fct_recordings, book.dim_standards, book.dim_artists)
+
+
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate duration percentiles per era."""
     return sketches.approx_duration_quantiles(Songbook(spark, root).deduped)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import graph, sessions, sketches
+from cadenza.functions.storage import default_warehouse
+from cadenza.operators import graph, history, quality, sessions, sketches
+from cadenza.plans.ingestion import entry_history
 from cadenza.plans.layers import Songbook
+from cadenza.plans.tables import read_written, replace_table
 
 
 def call_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -60,6 +63,38 @@ def late_calls(spark: SparkSession, root: str) -> DataFrame:
     return sessions.late_calls(Songbook(spark, root).calls_where(sessions.is_late()))
 
 
+class CallTestsFailed(RuntimeError):
+    """A test of the session calls fact failed; the table stays written."""
+
+
+def fct_session_calls(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write the session calls fact: one clean row per call with its tune; test its key."""
+    wh = warehouse or default_warehouse(spark, root)
+    replace_table(Songbook(spark, root).fct_session_calls, wh, "marts", "fct_session_calls")
+    calls = read_written(spark, wh, "marts", "fct_session_calls")
+    replace_table(quality.key_tests(calls, "fct_session_calls", "call_id"), wh, "marts", "fct_session_calls_tests")
+    failed = read_written(spark, wh, "marts", "fct_session_calls_tests").filter(~F.col("passed"))
+    if not failed.isEmpty():
+        raise CallTestsFailed(", ".join(r["test"] for r in failed.select("test").collect()))
+    return calls
+
+
+def calls_with_canon_rank(spark: SparkSession, root: str) -> DataFrame:
+    """The best canon rank of each call's tune at the moment of the call."""
+    book = Songbook(spark, root)
+    return history.canon_rank_at_call(book.fct_session_calls, entry_history(book))
+
+
+def practice_list(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per caller, the k tunes most called around them that they never called."""
+    return sessions.practice_list(Songbook(spark, root).session_calls_where(), k)
+
+
+def shared_caller_names(spark: SparkSession, root: str) -> DataFrame:
+    """Caller names at several sessions at a time, and how many people that takes."""
+    return sessions.shared_caller_names(Songbook(spark, root).table("session_calls"))
+
+
 def duplicate_calls(spark: SparkSession, root: str) -> DataFrame:
     """Call events delivered more than once."""
     return sessions.duplicate_calls(Songbook(spark, root).table("session_calls"))

@@ -29,6 +29,11 @@ def ensure_table(spark: SparkSession, warehouse: str, namespace: str, name: str,
     return path
 
 
+def has_table(spark: SparkSession, warehouse: str, namespace: str, name: str) -> bool:
+    """Whether table `name` was written before."""
+    return hadoop_path_exists(spark, table_location(warehouse, namespace, name))
+
+
 def read_written(spark: SparkSession, warehouse: str, namespace: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read a written table back, with `schema` when given."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

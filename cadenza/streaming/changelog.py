@@ -9,8 +9,11 @@ that touched it; a key whose newest rows are all tombstones is absent.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cadenza.functions.storage import hadoop_path_exists
@@ -19,6 +22,13 @@ TOMBSTONE = "is_deleted"
 BATCH = "batch_id"
 
 
+def start(df: DataFrame, mode: str, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to `write`: until all data is read, or for good."""
+    writer = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return writer.trigger(**trigger).start()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's current rows for its keys (idempotent per batch id)."""
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")

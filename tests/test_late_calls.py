@@ -44,3 +44,33 @@ def test_hours_do_not_depend_on_the_time_zone(spark, scratch_dir):
 def test_host_of_a_malformed_url(spark):
     fetches = spark.createDataFrame([("https://C.test/a b.htm", 200, EVENING), ("no url", 200, EVENING)], "url string, status int, fetched_at timestamp_ntz")
     assert {r.host for r in fetch_health(fetches).collect()} == {"c.test", None}
+
+
+def test_a_call_dated_in_the_future_costs_no_other_call(spark, scratch_dir):
+    source = f"{scratch_dir}/calls"
+
+    def run():
+        for query in calls.start_call_counts(spark, source, f"{scratch_dir}/out", f"{scratch_dir}/ckpt"):
+            query.awaitTermination()
+
+    land(spark, source, (1, EVENING + timedelta(days=10), EVENING))
+    run()
+    for i in range(2, 5):
+        land(spark, source, (i, EVENING + timedelta(minutes=i), EVENING + timedelta(minutes=i)), (i, EVENING + timedelta(minutes=i), EVENING + timedelta(minutes=i)))
+        run()
+    found = calls.read_call_counts(spark, f"{scratch_dir}/out").collect()
+    assert {r.slug: r.n_calls for r in found} == {"tune-1": 1, "tune-2": 1, "tune-3": 1, "tune-4": 1}
+
+
+def test_a_late_call_lands_between_two_others(spark, scratch_dir):
+    source, out = f"{scratch_dir}/calls", f"{scratch_dir}/out"
+
+    def pairs():
+        calls.start_next_tunes(spark, source, out, f"{scratch_dir}/ckpt").awaitTermination()
+        return {(r.from_slug, r.to_slug): r.n_transitions for r in calls.read_transitions(spark, out).collect()}
+
+    land(spark, source, (1, EVENING, EVENING), (3, EVENING + timedelta(minutes=20), EVENING + timedelta(minutes=20)))
+    assert pairs() == {("tune-1", "tune-3"): 1}
+    land(spark, source, (2, EVENING + timedelta(minutes=10), EVENING + timedelta(days=9)))
+    assert pairs() == {("tune-1", "tune-2"): 1, ("tune-2", "tune-3"): 1}
+    assert [(r.from_slug, r.position, r.share) for r in calls.read_next_tunes(spark, out).orderBy("from_slug").collect()] == [("tune-1", 1, 1.0), ("tune-2", 1, 1.0)]

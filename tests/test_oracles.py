@@ -33,6 +33,8 @@ def normalise(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 9)
+    if isinstance(v, dict):
+        return tuple(normalise(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(normalise(x) for x in v)
     if isinstance(v, dt.datetime):
