@@ -56,6 +56,14 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark's readers report it."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).makeQualified(p).toString()
+
+
 def hadoop_move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder through Hadoop's file system API; parents of `target` are made."""
     jvm = spark.sparkContext._jvm

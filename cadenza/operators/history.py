@@ -106,8 +106,8 @@ def canon_rank_at_call(calls: DataFrame, history: DataFrame) -> DataFrame:
 
     called = calls.select("call_id", "called_at", "standard_slug", period(F.col("called_at")).alias("period"))
     used = calls.agg(F.collect_set(period(F.col("called_at")))).scalar()
-    overlapping = F.filter(used, lambda p: (p >= period(F.col("starts_at"))) & (F.col("ends_at").isNull() | (p <= period(F.col("ends_at")))))
-    ranks = rank_periods(history).withColumn("period", F.explode(overlapping)).withColumnRenamed("slug", "standard_slug")
+    overlapping = F.filter("used", lambda p: (p >= period(F.col("starts_at"))) & (F.col("ends_at").isNull() | (p <= period(F.col("ends_at")))))
+    ranks = rank_periods(history).withColumn("used", used).withColumn("period", F.explode(overlapping)).withColumnRenamed("slug", "standard_slug")
     during = (F.col("c.called_at") >= F.col("r.starts_at")) & (F.col("r.ends_at").isNull() | (F.col("c.called_at") < F.col("r.ends_at")))
     same = (F.col("c.standard_slug") == F.col("r.standard_slug")) & (F.col("c.period") == F.col("r.period"))
     return (

@@ -40,9 +40,9 @@ def artists_between_years(sketches: DataFrame) -> DataFrame:
     to the range before it.
     """
     years = sketches.agg(F.collect_set("year")).scalar()
-    first = F.explode(F.filter(years, lambda y: y <= F.col("year"))).alias("first_year")
+    first = F.explode(F.filter("years", lambda y: y <= F.col("year"))).alias("first_year")
     so_far = Window.partitionBy("first_year").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
-    return sketches.select(first, "year", "artists").select(
+    return sketches.withColumn("years", years).select(first, "year", "artists").select(
         "first_year", F.col("year").alias("last_year"), F.hll_sketch_estimate(F.hll_union_agg("artists").over(so_far)).cast("double").alias("est_artists")
     )
 

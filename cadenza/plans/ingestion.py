@@ -20,11 +20,13 @@ from cadenza.functions.storage import default_warehouse
 from cadenza.functions.text import search_query
 from cadenza.operators import detail, fetch, history, index, quality, search
 from cadenza.plans.layers import Songbook
-from cadenza.plans.tables import ensure_table, has_table, read_written, register_tables, replace_table
-from cadenza.sources.tables import SCHEMAS
+from cadenza.plans.tables import ensure_table, has_table, read_written, register_tables, replace_table, table_location
+from cadenza.sources import pages
+from cadenza.sources.tables import SCHEMAS, scan_responses
 
 RAW = "raw"
 AUDIT = "audit"
+LANDED = "landed"
 HISTORY = "history"
 ARCHIVE = "archive"
 STANDARDS_SCHEMA = SCHEMAS["standards"]
@@ -272,6 +274,20 @@ def ingest_failures(spark: SparkSession, root: str, top_n: int | None = index.DE
     )
 
 
+def import_page_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Take in pages saved as plain files (see sources.pages) as a table of landed responses.
+
+    Missing and unnamed files are reported in the audit table page_file_problems.
+    The returned table can be passed to write_standards like any landed responses.
+    """
+    wh = warehouse or default_warehouse(spark, root)
+    manifest = pages.read_manifest(spark, root)
+    files = pages.page_files(spark, root, manifest)
+    replace_table(pages.responses_from_files(manifest, files), wh, LANDED, "responses")
+    replace_table(pages.unmatched_files(manifest, files), wh, AUDIT, "page_file_problems")
+    return scan_responses(spark, table_location(wh, LANDED, "responses"))
+
+
 def landed_load(book: Songbook, top_n: int = 1000) -> DataFrame:
     """The standards rows that the landed pages give, each list dated by its latest index page."""
     sites, latest = book.table("catalog_sites"), book.latest_responses
