@@ -67,6 +67,25 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_outcomes(responses: DataFrame) -> DataFrame:
+    """url, outcome and fetched_at of the final fetch per URL, as latest_responses has them.
+
+    Page bodies stay unread: they only decide between failed fetches of one URL
+    at the same moment. URLs where such fetches differ in outcome are looked up
+    first, and bodies are read for those alone, if there are any.
+    """
+    at, good, outcome = epoch_micros(F.col("fetched_at")), F.col("status") == 200, outcome_of(F.col("status"))
+    last = F.struct(at.alias("at"), F.coalesce(good, F.lit(False)).alias("good"), outcome.alias("outcome"), "fetched_at")
+    first = F.struct((-at).alias("at"), F.when(good, 0).otherwise(1).alias("bad"), outcome.alias("outcome"))
+    found = responses.groupBy("url").agg(F.max(last).alias("last"), F.min(first)["outcome"].alias("other"))
+    clear = F.col("last.outcome") == F.col("other")
+    tied = found.filter(~clear).select("url")
+    decided = found.filter(clear).select("url", "last.outcome", "last.fetched_at")
+    if tied.isEmpty():
+        return decided
+    return decided.unionByName(latest_responses(responses.join(tied, "url", "left_semi")).select("url", "outcome", "fetched_at"))
+
+
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Fetches per lower-cased host and outcome, repeats included."""
     return (

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.storage import default_warehouse
+from cadenza.functions.storage import default_warehouse, reliable_checkpoint
 from cadenza.functions.text import search_query
 from cadenza.operators import detail, fetch, history, index, quality, search
 from cadenza.plans.layers import Songbook
@@ -93,18 +93,16 @@ def assemble_standards(ranked: DataFrame, details: DataFrame, run_ts: Column) ->
     )
 
 
-def build_standards(
-    catalog_sites: DataFrame, latest: DataFrame, run_ts: Column, top_n: int | None = index.DEFAULT_TOP_N
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Standards rows, the page walk and the failed items of the standards half."""
-    entries = index.index_entries(catalog_sites, latest, max_page=index.MAX_INDEX_PAGES)
-    walk = index.page_walk(catalog_sites, latest, entries, top_n)
-    ranked = index.rank_entries(entries, walk, top_n)
-    # Only the detail pages of ranked entries are parsed.
-    needed = latest.join(ranked.select(F.col("detail_url").alias("url")).distinct(), "url", "left_semi")
-    details = detail.parse_detail_pages(needed)
-    failures = index_failures(walk).unionByName(detail_failures(ranked, latest))
-    return assemble_standards(ranked, details, run_ts), walk, failures
+def list_entries(catalog_sites: DataFrame, responses: DataFrame) -> DataFrame:
+    """Entries of all index pages that a paging walk can reach."""
+    latest = fetch.latest_responses(index.index_fetches(responses))
+    return index.index_entries(catalog_sites, latest, max_page=index.MAX_INDEX_PAGES)
+
+
+def ranked_details(ranked: DataFrame, responses: DataFrame) -> DataFrame:
+    """Credits of ranked entries. Only their own pages leave the scan of the crawl."""
+    needed = ranked.select(F.col("detail_url").alias("url")).distinct()
+    return detail.parse_detail_pages(fetch.latest_responses(responses.join(needed, "url", "left_semi")))
 
 
 def missing_pages(walk: DataFrame) -> tuple[int, str]:
@@ -161,18 +159,19 @@ def write_standards(
     Raises IngestionRefused, writing nothing, when a needed index page was
     never landed or failed in transport.
     """
-    latest = fetch.latest_responses(responses).persist()
-    try:
-        ts = _run_ts(run_ts, responses)
-        standards, walk, failures = build_standards(catalog_sites, latest, ts, top_n)
-        missing, first = missing_pages(walk)
-        if missing:
-            raise IngestionRefused(f"{missing} needed index pages are missing, such as {first}; ingest_failures lists them all")
-        ensure_raw_tables(spark, warehouse)
-        replace_table(standards, warehouse, RAW, "standards")
-        replace_table(failures, warehouse, AUDIT, "standards_failures")
-    finally:
-        latest.unpersist()
+    ts = _run_ts(run_ts, responses)
+    outcomes = fetch.latest_outcomes(responses)
+    # Entries and ranks are small next to the pages; each is made once.
+    entries = reliable_checkpoint(list_entries(catalog_sites, responses))
+    walk = index.page_walk(catalog_sites, outcomes, entries, top_n)
+    missing, first = missing_pages(walk)
+    if missing:
+        raise IngestionRefused(f"{missing} needed index pages are missing, such as {first}; ingest_failures lists them all")
+    ranked = reliable_checkpoint(index.rank_entries(entries, walk, top_n))
+    ensure_raw_tables(spark, warehouse)
+    replace_table(assemble_standards(ranked, ranked_details(ranked, responses), ts), warehouse, RAW, "standards")
+    failures = index_failures(walk).unionByName(detail_failures(ranked, outcomes))
+    replace_table(failures, warehouse, AUDIT, "standards_failures")
     stored = read_written(spark, warehouse, RAW, "standards", STANDARDS_SCHEMA)
     recordings = read_written(spark, warehouse, RAW, "recordings", RECORDINGS_SCHEMA)
     replace_table(quality.load_audit(stored, recordings), warehouse, AUDIT, "load_audit")
@@ -263,13 +262,13 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 def ingest_failures(spark: SparkSession, root: str, top_n: int | None = index.DEFAULT_TOP_N) -> DataFrame:
     """Every failed index page, detail page and search of an ingestion, one row each."""
     book = Songbook(spark, root)
-    latest = book.latest_responses
-    entries = index.index_entries(book.table("catalog_sites"), latest, max_page=index.MAX_INDEX_PAGES)
-    walk = index.page_walk(book.table("catalog_sites"), latest, entries, top_n)
+    outcomes = fetch.latest_outcomes(book.table("responses"))
+    entries = list_entries(book.table("catalog_sites"), book.table("responses"))
+    walk = index.page_walk(book.table("catalog_sites"), outcomes, entries, top_n)
     ranked = index.rank_entries(entries, walk, top_n)
     return (
         index_failures(walk)
-        .unionByName(detail_failures(ranked, latest))
+        .unionByName(detail_failures(ranked, outcomes))
         .unionByName(search_failures(book.table("standards"), book.table("search_responses")))
     )
 
@@ -288,21 +287,21 @@ def import_page_files(spark: SparkSession, root: str, warehouse: str | None = No
     return scan_responses(spark, table_location(wh, LANDED, "responses"))
 
 
-def landed_load(book: Songbook, top_n: int = 1000) -> DataFrame:
+def landed_load(catalog_sites: DataFrame, responses: DataFrame, top_n: int = 1000) -> DataFrame:
     """The standards rows that the landed pages give, each list dated by its latest index page."""
-    sites, latest = book.table("catalog_sites"), book.latest_responses
-    ranked = index.ranked_entries(sites, latest, top_n)
-    pages = ranked.select("catalog_id", "page_no").distinct().join(index.index_requests(sites), ["catalog_id", "page_no"])
-    dates = pages.join(latest.select("url", "fetched_at"), "url").groupBy("catalog_id").agg(F.max("fetched_at").alias("listed_at"))
-    needed = latest.join(ranked.select(F.col("detail_url").alias("url")).distinct(), "url", "left_semi")
-    return assemble_standards(ranked.join(dates, "catalog_id"), detail.parse_detail_pages(needed), F.col("listed_at"))
+    outcomes = fetch.latest_outcomes(responses)
+    entries = reliable_checkpoint(list_entries(catalog_sites, responses))
+    ranked = reliable_checkpoint(index.rank_entries(entries, index.page_walk(catalog_sites, outcomes, entries, top_n), top_n))
+    pages_of = ranked.select("catalog_id", "page_no").distinct().join(index.index_requests(catalog_sites), ["catalog_id", "page_no"])
+    dates = pages_of.join(outcomes, "url").groupBy("catalog_id").agg(F.max("fetched_at").alias("listed_at"))
+    return assemble_standards(ranked.join(dates, "catalog_id"), ranked_details(ranked, responses), F.col("listed_at"))
 
 
 def entry_history(book: Songbook, recorded: DataFrame | None = None) -> DataFrame:
     """Versions of all list entries: what is recorded, or else the stored load, and then the landed pages."""
     nothing = book.spark.createDataFrame([], history.HISTORY_SCHEMA)
     past = recorded if recorded is not None else history.record_load(nothing, book.table("standards"))
-    return history.record_load(past, landed_load(book))
+    return history.record_load(past, landed_load(book.table("catalog_sites"), book.table("responses")))
 
 
 def standards_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators import fetch, index
 from cadenza.plans import ingestion
 from cadenza.plans.tables import read_written, replace_table
-from cadenza.sources.tables import SCHEMAS
+from cadenza.sources.tables import SCHEMAS, read_table
+from conftest import data_dir
 
 BASE = "https://c.test"
 TS = dt.datetime(2026, 1, 1)
@@ -109,12 +112,39 @@ def test_ingest_recordings_refuses_empty_standards(spark, scratch_dir):
     root, wh = f"{scratch_dir}/in", f"{scratch_dir}/wh"
     write_inputs(spark, root)
     assert ingestion.ingest_recordings(spark, root, warehouse=wh).count() == 0
-    empty_standards = read_written(spark, wh, "raw", "standards")
+    empty_standards = spark.createDataFrame([], SCHEMAS["standards"])
     no_searches = spark.createDataFrame([], SCHEMAS["search_responses"])
     with pytest.raises(ingestion.IngestionRefused):
         ingestion.write_recordings(spark, empty_standards, no_searches, wh)
 
 
+def test_refused_recordings_write_nothing(spark, scratch_dir):
+    write_inputs(spark, f"{scratch_dir}/in")
+    assert ingestion.ingest_recordings(spark, f"{scratch_dir}/in", warehouse=f"{scratch_dir}/wh").count() == 0
+    assert not os.path.exists(f"{scratch_dir}/wh")
+
+
+def test_outcomes_equal_those_of_the_whole_pages(spark):
+    """Fetches at one moment are decided by status 200, then by the smaller body."""
+    fetches = [("a", 200, b"x", 1), ("a", 503, b"x", 1), ("a", 404, b"a", 0), ("b", 404, b"b", 1), ("b", None, None, 1), ("b", 302, b"a", 1)]
+    fetches += [("c", 500, None, 1), ("c", None, b"z", 1), ("d", None, None, 1), ("d", 200, None, 0), ("e", 200, b"", 1), ("e", 200, b"", 1)]
+    rows = [(u, s, None if b is None else bytearray(b), TS + dt.timedelta(hours=h)) for u, s, b, h in fetches]
+    for some in (rows, [r for r in rows if r[0] not in "bc"]):
+        responses = spark.createDataFrame(some, SCHEMAS["responses"])
+        whole = fetch.latest_responses(responses).select("url", "outcome", "fetched_at")
+        assert sorted(map(tuple, fetch.latest_outcomes(responses).collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_outcomes_are_found_without_reading_bodies(spark):
+    responses = read_table(spark, data_dir("sf0.01"), "responses")
+    sites = read_table(spark, data_dir("sf0.01"), "catalog_sites")
+    entries = spark.createDataFrame([], "catalog_id string, page_no int, pos int, slug string, title string, detail_url string")
+    outcomes = fetch.latest_outcomes(responses)
+    walk = index.page_walk(sites, outcomes, entries)
+    for df in (walk, ingestion.index_failures(walk), ingestion.detail_failures(entries, outcomes)):
+        assert "body" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_raw_tables_registered_in_catalog(spark, scratch_dir):
     root, wh = f"{scratch_dir}/in", f"{scratch_dir}/wh"
     write_inputs(spark, root)
