@@ -64,6 +64,25 @@ def longevity_score(dim_standards: DataFrame, recordings: DataFrame) -> DataFram
     return dim_standards.select("slug").join(per, "slug", "left")
 
 
+def scorecard(dim_standards: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Every standard with its credits, recordings, artists and longevity score."""
+    per = recordings.groupBy(F.col("standard_slug").alias("slug")).agg(
+        F.count(F.lit(1)).alias("n_recordings"), F.countDistinct("artist_id").alias("n_artists")
+    )
+    longevity = longevity_score(dim_standards, recordings).select("slug", F.col("score").alias("longevity"))
+    return dim_standards.join(per, "slug", "left").join(longevity, "slug", "left").select(
+        "slug",
+        "title",
+        "composer",
+        "composed_year",
+        "original_source",
+        "canon_rank",
+        F.coalesce("n_recordings", F.lit(0)).alias("n_recordings"),
+        F.coalesce("n_artists", F.lit(0)).alias("n_artists"),
+        "longevity",
+    )
+
+
 def artist_longevity(recordings: DataFrame) -> DataFrame:
     """First and last release year, active decades and longevity score of each artist.
 

@@ -37,6 +37,10 @@ class IngestionRefused(RuntimeError):
     """The input cannot produce a trustworthy table; nothing was written."""
 
 
+class NoStandards(IngestionRefused):
+    """There are no standards to find recordings for."""
+
+
 # ---------------------------------------------------------------- operators
 
 
@@ -119,7 +123,7 @@ def missing_pages(walk: DataFrame) -> tuple[int, str]:
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Quality gate: refuse to go on from an empty upstream table."""
     if df.isEmpty():
-        raise IngestionRefused(f"the {what} table is empty")
+        raise NoStandards(f"the {what} table is empty")
     return df
 
 
@@ -226,15 +230,17 @@ def parse_detail_pages(spark: SparkSession, root: str) -> DataFrame:
     return detail.parse_detail_pages(Songbook(spark, root).latest_responses)
 
 
+def page_texts(standards: DataFrame, responses: DataFrame) -> DataFrame:
+    """url and page_text of the detail pages of some standards."""
+    needed = standards.select(F.col("detail_url").alias("url")).distinct()
+    return detail.detail_pages(fetch.latest_responses(responses.join(needed, "url", "left_semi"))).select("url", "page_text")
+
+
 def enrich_original_source(spark: SparkSession, root: str) -> DataFrame:
     """Original show or film of each stored standard, from its detail page prose."""
     book = Songbook(spark, root)
     standards = book.table("standards")
-    needed = book.latest_responses.join(
-        standards.select(F.col("detail_url").alias("url")).distinct(), "url", "left_semi"
-    )
-    texts = detail.detail_pages(needed).select("url", "page_text")
-    return detail.enrich_original_source(standards, texts)
+    return detail.enrich_original_source(standards, page_texts(standards, book.table("responses")))
 
 
 def validate_search_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -379,6 +385,22 @@ def ingest_recordings(
         return spark.createDataFrame([], RECORDINGS_SCHEMA)
 
 
+def ingest(
+    book: Songbook,
+    warehouse: str,
+    top_n: int | None = index.DEFAULT_TOP_N,
+    limit: int = search.DEFAULT_LIMIT,
+    run_ts=None,
+) -> tuple[DataFrame, DataFrame]:
+    """Write raw standards, then raw recordings for them; return both.
+
+    Raises IngestionRefused when either half cannot give a trustworthy table.
+    """
+    ts = _run_ts(run_ts, book.table("responses"), book.table("search_responses"))
+    standards = write_standards(book.spark, book.table("catalog_sites"), book.table("responses"), warehouse, top_n, ts)
+    return standards, write_recordings(book.spark, standards, book.table("search_responses"), warehouse, limit, ts)
+
+
 def run_ingestion(
     spark: SparkSession,
     root: str,
@@ -393,11 +415,8 @@ def run_ingestion(
     table is empty, the recordings half refuses and the stored recordings are
     kept rather than emptied. Returns the stored recordings.
     """
-    book = Songbook(spark, root)
     wh = warehouse or default_warehouse(spark, root)
-    ts = _run_ts(run_ts, book.table("responses"), book.table("search_responses"))
-    standards = write_standards(spark, book.table("catalog_sites"), book.table("responses"), wh, top_n, ts)
     try:
-        return write_recordings(spark, standards, book.table("search_responses"), wh, limit, ts)
-    except IngestionRefused:
+        return ingest(Songbook(spark, root), wh, top_n, limit, run_ts)[1]
+    except NoStandards:
         return read_written(spark, wh, RAW, "recordings", RECORDINGS_SCHEMA)

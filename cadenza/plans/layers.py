@@ -18,15 +18,19 @@ from cadenza.sources.tables import read_table
 
 
 class Songbook:
-    """Raw tables of one folder and the layers derived from them."""
+    """Raw tables of one folder and the layers derived from them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `tables` stands in for tables of the folder, such as freshly ingested ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.tables = tables or {}
 
     def table(self, name: str) -> DataFrame:
         """Input table `name` of the folder, read with its declared schema."""
-        return read_table(self.spark, self.root, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.root, name)
 
     @cached_property
     def latest_responses(self) -> DataFrame:

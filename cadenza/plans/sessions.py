@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.storage import default_warehouse
+from cadenza.functions.storage import default_warehouse, reliable_checkpoint
 from cadenza.operators import graph, history, quality, sessions, sketches
 from cadenza.plans.ingestion import entry_history
 from cadenza.plans.layers import Songbook
@@ -82,7 +82,7 @@ def fct_session_calls(spark: SparkSession, root: str, warehouse: str | None = No
 def calls_with_canon_rank(spark: SparkSession, root: str) -> DataFrame:
     """The best canon rank of each call's tune at the moment of the call."""
     book = Songbook(spark, root)
-    return history.canon_rank_at_call(book.fct_session_calls, entry_history(book))
+    return history.canon_rank_at_call(book.fct_session_calls, reliable_checkpoint(entry_history(book)))
 
 
 def practice_list(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

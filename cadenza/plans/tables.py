@@ -63,10 +63,10 @@ def replace_table(df: DataFrame, warehouse: str, namespace: str, name: str) -> s
 def register_tables(spark: SparkSession, warehouse: str, namespace: str, names: list[str], database: str) -> None:
     """Expose written tables in the session catalog as `<database>.<name>`.
 
-    Creates the database if missing and an external Parquet table over each
-    folder if missing, so SQL users can query the layer by name.
+    Creates the database if missing and a view over each table's folder, so SQL
+    users can query the layer by name; a view always shows the newest refresh.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in names:
         path = table_location(warehouse, namespace, name)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")

@@ -11,13 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.storage import default_warehouse
-from cadenza.operators import matching, quality, staging, star
+from cadenza.functions.storage import default_warehouse, reliable_checkpoint
+from cadenza.operators import detail, index, matching, metrics, quality, search, staging, star
+from cadenza.plans import ingestion
 from cadenza.plans.layers import Songbook
-from cadenza.plans.tables import read_written, replace_table
+from cadenza.plans.tables import read_written, register_tables, replace_table
 
 STAGING = "staging"
 MARTS = "marts"
+#: Tables that build_warehouse writes, by namespace.
+WRITTEN = {
+    "raw": ["standards", "recordings"],
+    "audit": ["load_audit", "standards_failures", "recordings_failures"],
+    STAGING: ["stg_standards", "stg_recordings"],
+    MARTS: ["dim_standards", "dim_artists", "dim_dates", "fct_recordings", "star_tests", "scorecard"],
+}
 
 
 class StarTestsFailed(RuntimeError):
@@ -81,8 +89,12 @@ def build_staging(spark: SparkSession, root: str, warehouse: str | None = None)
 
     Raises when a staged table's row count differs from its raw table's.
     """
-    book = Songbook(spark, root)
-    wh = warehouse or default_warehouse(spark, root)
+    return write_staging(Songbook(spark, root), warehouse or default_warehouse(spark, root))
+
+
+def write_staging(book: Songbook, wh: str) -> DataFrame:
+    """Write the staged tables of `book` and check their row counts; see build_staging."""
+    spark = book.spark
     replace_table(book.staged_standards, wh, STAGING, "stg_standards")
     replace_table(book.staged_recordings, wh, STAGING, "stg_recordings")
     standards = read_written(spark, wh, STAGING, "stg_standards")
@@ -94,9 +106,9 @@ def build_staging(spark: SparkSession, root: str, warehouse: str | None = None)
     return recordings
 
 
-def _write_star(spark: SparkSession, root: str, warehouse: str) -> dict[str, DataFrame]:
+def _write_star(book: Songbook, warehouse: str) -> dict[str, DataFrame]:
     """Write the four star tables and return them read back."""
-    book = Songbook(spark, root)
+    spark = book.spark
     # The deduplicated recordings feed three of the four tables; write them once.
     replace_table(book.deduped, warehouse, MARTS, "int_recordings")
     deduped = read_written(spark, warehouse, MARTS, "int_recordings")
@@ -125,20 +137,54 @@ def build_star_schema(spark: SparkSession, root: str, warehouse: str | None = No
     build, unless `strict` is false; the tables stay written either way.
     Returns the written recordings fact.
     """
-    wh = warehouse or default_warehouse(spark, root)
-    tables = _write_star(spark, root, wh)
+    return write_tested_star(Songbook(spark, root), warehouse or default_warehouse(spark, root), strict)["fct_recordings"]
+
+
+def write_tested_star(book: Songbook, wh: str, strict: bool = True) -> dict[str, DataFrame]:
+    """Write and test the star of `book`; return its tables. See build_star_schema."""
+    spark = book.spark
+    tables = _write_star(book, wh)
     replace_table(star_tests(tables), wh, MARTS, "star_tests")
     # One row for each of the fixed set of tests.
     failed = read_written(spark, wh, MARTS, "star_tests").filter(~F.col("passed"))
     if strict and not failed.isEmpty():
         raise StarTestsFailed(", ".join(r["test"] for r in failed.select("test").collect()))
-    return tables["fct_recordings"]
+    return tables
+
+
+def build_warehouse(
+    spark: SparkSession,
+    root: str,
+    top_n: int | None = index.DEFAULT_TOP_N,
+    limit: int = search.DEFAULT_LIMIT,
+    run_ts=None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Go from landed pages and searches to tested star tables and a scorecard in one run.
+
+    Ingests the landed data, stages the raw tables it wrote, builds the star with
+    each standard's original show or film, and tests it. All tables can then be
+    read by name, as raw.standards or marts.scorecard. If the ingestion refuses,
+    later layers stay as they were. Returns the scorecard of every standard.
+    """
+    wh = warehouse or f"{default_warehouse(spark, root)}-built"
+    landed = Songbook(spark, root)
+    standards, recordings = ingestion.ingest(landed, wh, top_n, limit, run_ts)
+    sourced = detail.with_original_source(standards, ingestion.page_texts(standards, landed.table("responses")))
+    book = Songbook(spark, root, {"standards": reliable_checkpoint(sourced), "recordings": recordings})
+    write_staging(book, wh)
+    star_tables = write_tested_star(book, wh)
+    distinct = read_written(spark, wh, MARTS, "int_recordings")
+    replace_table(metrics.scorecard(star_tables["dim_standards"], distinct), wh, MARTS, "scorecard")
+    for namespace, names in WRITTEN.items():
+        register_tables(spark, wh, namespace, names, namespace)
+    return read_written(spark, wh, MARTS, "scorecard")
 
 
 def test_star_schema(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the star as build_star_schema does and report its schema tests."""
     wh = warehouse or default_warehouse(spark, root)
-    return star_tests(_write_star(spark, root, wh))
+    return star_tests(_write_star(Songbook(spark, root), wh))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
