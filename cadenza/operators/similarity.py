@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.storage import reliable_checkpoint
 
+#: Repertoires whose overlaps with all others are counted to find a threshold.
+LARGEST_REPERTOIRES = 20
+
 
 def repertoires(recordings: DataFrame) -> DataFrame:
     """Distinct (artist_id, standard_slug) pairs of the recordings fact."""
@@ -74,75 +77,35 @@ def pairs_sharing_at_least(rep: DataFrame, t: int, ordered: DataFrame | None = N
     return verify_pairs(candidates, sets).filter(F.col("shared") >= t)
 
 
-def overlap_upper_bound(rep: DataFrame, k: int) -> int:
-    """An upper bound on the k-th largest pairwise overlap.
-
-    A pair shares at most min(|A|, |B|) standards, and only C(m, 2) pairs have
-    both sizes >= x when m artists do; so the k-th largest overlap is at most
-    the largest x with C(m(x), 2) >= k. Only the distinct repertoire sizes
-    (fewer than sqrt(2N) of them) reach the driver.
-    """
-    sizes = rep.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size"))
-    dist = sizes.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()
-    m = 0
-    for row in sorted(dist, key=lambda r: -r["size"]):
-        m += row["n"]
-        if m * (m - 1) // 2 >= k:
-            return int(row["size"])
-    return 1
-
-
-def next_threshold(verified: DataFrame, k: int, t: int) -> int:
-    """Next overlap threshold below t: the largest x such that at least k
-    verified pairs share x or more standards, else t // 2 (at least 1).
+def overlap_threshold(rep: DataFrame, k: int, n_largest: int = LARGEST_REPERTOIRES) -> int:
+    """A number of shared standards that at least k pairs reach, or 1.
 
-    Only the distinct overlap values and their counts reach the driver; there
-    are at most as many as the largest repertoire has standards.
+    Counts the overlaps of a few largest repertoires with all others. The k-th
+    greatest of these is at most the k-th greatest of all pairs, and close to
+    it, since large repertoires share most.
     """
-    hist = verified.groupBy("shared").agg(F.count(F.lit(1)).alias("n")).collect()
-    seen = 0
-    for row in sorted(hist, key=lambda r: -r["shared"]):
-        seen += row["n"]
-        if seen >= k:
-            return max(1, min(int(row["shared"]), t - 1))
-    return max(1, t // 2)
+    largest = rep.groupBy("artist_id").count().orderBy(F.col("count").desc(), "artist_id").limit(n_largest)
+    theirs = rep.join(largest.select("artist_id"), "artist_id").withColumnRenamed("artist_id", "large_id")
+    shared = rep.join(theirs, "standard_slug").filter(F.col("artist_id") != F.col("large_id")).groupBy("large_id", "artist_id").count()
+    pairs = shared.select(F.least("large_id", "artist_id").alias("a"), F.greatest("large_id", "artist_id").alias("b"), "count").distinct()
+    found = pairs.orderBy(F.col("count").desc()).limit(k).agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("least")).first()
+    return found["least"] if found["n"] == k else 1
 
 
 def artist_overlap(recordings: DataFrame, k: int = 100) -> DataFrame:
     """Top k artist pairs by shared standards, with the Jaccard index.
 
-    All pairs sharing at least t standards are found exactly with prefix
-    filtering. t starts at an upper bound on the k-th largest overlap and is
-    lowered (see next_threshold) until at least k pairs qualify; those pairs
-    contain the exact top k.
+    A safe threshold comes from the largest repertoires; then all pairs that reach
+    it are found exactly in one pass, and the top k are among them.
     """
-    rep = repertoires(recordings).persist()
-    ordered = ordered_repertoires(rep).persist()
-    sets = repertoire_sets(rep).persist()
-    t = max(1, overlap_upper_bound(rep, k))
-    while True:
-        candidates = candidate_pairs(ordered.filter(F.col("size") >= t), F.col("size") - t + 1)
-        verified = verify_pairs(candidates, sets).persist()
-        found = verified.filter(F.col("shared") >= t)
-        if t == 1 or found.count() >= k:
-            break
-        # Every verified candidate is a real pair, so the number of candidates
-        # sharing at least x standards is a lower bound on all such pairs: the
-        # largest x whose bound reaches k is a safe next threshold.
-        t = next_threshold(verified, k, t)
-        verified.unpersist()
+    rep = reliable_checkpoint(repertoires(recordings))
+    found = pairs_sharing_at_least(rep, overlap_threshold(rep, k))
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     order = [F.col("shared").desc(), F.col("artist_a").asc(), F.col("artist_b").asc()]
     top = found.select("artist_a", "artist_b", "shared", jaccard.alias("jaccard")).orderBy(*order).limit(k)
-    result = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "position", "artist_a", "artist_b", "shared", "jaccard"
     )
-    # The k result rows are written to the checkpoint folder, after which the
-    # cached intermediates can be released.
-    result = reliable_checkpoint(result)
-    for df in (verified, sets, ordered, rep):
-        df.unpersist()
-    return result
 
 
 def similar_artists(recordings: DataFrame, threshold: float = 0.5, min_standards: int = 5) -> DataFrame:
