@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cadenza.llm.private_data import pattern_spans, private_data, redacted
+from cadenza.llm.private_data import _find, disclosures, pattern_spans, private_data, redacted
+from cadenza.llm.words import NOT_ALPHANUMERIC, WordHasher
 
 
 def luhn(digits):
@@ -52,3 +55,22 @@ def test_revealing_words(spark):
     clean = {r.doc_id: r.text for r in redacted(docs.drop("spans"), private_data(docs)).collect()}
     assert "[EMAIL]," in clean[40] and "Mailbox" not in clean[40] and clean[41] == texts[41] and clean[1000] is None
     assert private_data(docs.limit(0)).collect() == []
+
+
+def test_rare_words_are_judged_by_all_their_uses(spark):
+    """Names are made up. Bits are those of plain counting, however few uses a word has."""
+    rng = random.Random(2)
+    filler = [f"w{i}" for i in range(40)]
+    texts = [" ".join(rng.choices(filler, k=300)) for _ in range(100)]
+    texts += ["once Orla orla@example.com x1 x2 x3", *(f"y{i} Ines +49 170 1234567 z{i}" for i in range(9)), "far from all Ines"]
+    docs = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "doc_id long, text_key long, text string").repartition(4)
+    found = docs.mapInArrow(_find, "doc_id long, text_key long, spans array<struct<kind:string,start:long,end:long>>, near array<struct<term:long,entity:long>>").cache()
+    names = WordHasher(NOT_ALPHANUMERIC, fold_case=True).words(pa.array(["orla ines"])).hashes.view("int64").tolist()
+    judged = {r.term: r for r in disclosures(docs, found).collect()}
+    words = [w for t in texts for w in re.findall("[A-Za-z0-9]+", t)]
+    near = found.select(F.sum(F.size("near"))).first()[0]
+    common = near / len(words)
+    for name, beside, uses in zip(names, (1, 9), (2, 10)):
+        expected = math.log2((beside + 32 * common) / (uses + 32) / common)
+        assert judged[name].n == uses and abs(judged[name].bits - expected) < 1e-9 and judged[name].entity_bits == judged[name].bits
+    assert judged[names[1]].bits > 5 > judged[names[0]].bits > 0
