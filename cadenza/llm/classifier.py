@@ -152,11 +152,11 @@ class TextClassifier:
     network: Network
 
     @classmethod
-    def fitted(cls, docs: DataFrame, labelled: DataFrame, most: int = FITTED_TEXTS) -> TextClassifier:
+    def fitted(cls, docs: DataFrame, labelled: DataFrame, most: int = FITTED_TEXTS) -> TextClassifier | None:
         """Learn from `labelled` (doc_id, label), at most `most` rows of it by hash.
 
         Word vectors come from all of `docs` (doc_id, text). Labels that are
-        NULL or have no document are not used. One class at least is needed.
+        NULL or have no document are not used; without any other there is no classifier.
         """
         vectors = word_vectors(docs)
         sample = labelled.where("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
@@ -174,7 +174,7 @@ class TextClassifier:
         kind = docs.schema["doc_id"].dataType.simpleString()
         rows = sorted(texts.mapInArrow(run, f"doc_id {kind}, label {label}, x array<double>").collect())
         if not rows:
-            raise ValueError("no labelled text to learn from")
+            return None
         classes = sorted({r.label for r in rows})
         y = np.array([classes.index(r.label) for r in rows])
         return cls(classes, vectors, Network.fitted(np.array([r.x for r in rows]), y, len(classes)))

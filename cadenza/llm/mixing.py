@@ -12,6 +12,8 @@ and no table of rates is rewritten between steps.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +40,22 @@ def mixing_rates(
     `targets` gives the wanted share of words of each domain, 0 if missing.
     With `least` 0 the total of words stays; otherwise it grows as far as needed
     for rates of `least` and more. Steps end when all shares are within `close`
-    of the total, or get no closer. NULL and empty texts have no words, yet a
-    rate. An empty table stays empty.
+    of the total, or get no closer; a warning then says how far off they are, as
+    it does for wanted domains without labelled documents. NULL and empty texts
+    have no words, yet a rate. An empty table stays empty. Without labelled
+    documents there are no domains, and every rate is 1.
     """
     docs = docs.drop("domains", "rate")
     if docs.isEmpty():
         return docs.withColumns({"domains": F.array().cast("array<double>"), "rate": F.lit(None).cast("double")})
     model = TextClassifier.fitted(docs, labelled, most)
+    if model is None:
+        return docs.withColumns({"domains": F.array().cast("array<double>"), "rate": F.lit(1.0)})
+    unknown = sorted(domain for domain, part in targets.items() if part > 0 and domain not in model.classes)
+    if unknown:
+        warnings.warn(f"no labelled documents of the wanted domains {unknown}; the others share their part", stacklevel=2)
     placed = model.probabilities(docs, "domains")
-    words = F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
     # Each text is scored once; the steps then read two columns of what was written.
     known = written(placed.withColumn("mixing_words", words), "domain-parts")
     expected = [F.sum(F.col("mixing_words") * F.col("rate") * F.col("domains")[k]) for k in range(len(model.classes))]
@@ -61,6 +70,8 @@ def mixing_rates(
         best = far
         steps.append((now - wanted) / np.maximum(mass, 1))
         now = total(steps)
+    if far > close:
+        warnings.warn(f"the shares of words are up to {far:.1%} off their targets", stacklevel=2)
     return known.withColumn("rate", _rate(steps, least)).drop("mixing_words")
 
 
@@ -68,4 +79,4 @@ def mixed(rated: DataFrame, seed: int = 0) -> DataFrame:
     """Repeat or leave out rows so that each occurs `rate` times on average."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text_key()), F.lit(1 << 20)) / (1 << 20)
     times = F.floor(F.col("rate") + draw).cast("int")
-    return rated.withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).drop("copy")
+    return rated.select(F.struct("*").alias("row"), F.explode(F.array_repeat(F.lit(1), times))).select("row.*")

@@ -13,11 +13,14 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, most: int = FITTED_TEXT
 
     `docs` has doc_id and text, of which only the text counts; `labelled` has
     doc_id and label (0 or 1). NULL and empty texts are scored as empty. A
-    column named score is replaced. An empty table stays empty.
+    column named score is replaced. An empty table stays empty. Without labelled
+    texts nothing is known, and every score is 0.5.
     """
     if docs.isEmpty():
         return docs.drop("score").withColumn("score", F.lit(None).cast("double"))
     model = TextClassifier.fitted(docs, labelled, most)
+    if model is None:
+        return docs.drop("score").withColumn("score", F.lit(0.5))
     scored = model.probabilities(docs.drop("score"), "label_probabilities")
     at = model.classes.index(1) if 1 in model.classes else None
     score = F.lit(0.0) if at is None else F.col("label_probabilities")[at]

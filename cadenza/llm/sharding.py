@@ -54,13 +54,13 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     dealt = written(keyed.groupBy("shuffle_bucket").applyInArrow(_shuffled(seed), schema), "buckets")
     counts = dealt.groupBy("shuffle_bucket").count()
     before = F.sum("count").over(Window.orderBy("shuffle_bucket")) - F.col("count")
-    # One row of two numbers for each bucket: 13 MB for 100 TB of text at 128 MB a bucket.
-    starts = F.broadcast(counts.select("shuffle_bucket", before.alias("start")))
-    position = F.col("start") + F.col("shuffle_place")
+    # One row of two numbers for each bucket; Spark sends it to all tasks while it is small.
+    starts = counts.select("shuffle_bucket", before.alias("shuffle_start"))
+    position = F.col("shuffle_start") + F.col("shuffle_place")
     return (
         dealt.join(starts, "shuffle_bucket")
         .withColumns({"shard": (position % shards).cast("int"), "slot": F.floor(position / shards).cast("long")})
-        .drop("shuffle_bucket", "shuffle_place", "start")
+        .drop("shuffle_bucket", "shuffle_place", "shuffle_start")
     )
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from cadenza.llm.mixing import mixed, mixing_rates
 from cadenza.llm.quality import quality_scores
 
@@ -44,3 +47,12 @@ def test_words_match_targets(spark):
         assert min(r.rate for r in rows) >= least
         assert abs(mixed(rated).count() - sum(r.rate for r in rows)) < 60
     assert mixed(mixing_rates(docs.limit(0), labelled, targets)).collect() == []
+
+
+def test_without_labels_and_for_unknown_domains(spark):
+    docs = spark.createDataFrame([(1, "ein Text"), (2, "a text"), (3, None)], "doc_id long, text string")
+    labelled = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, label string")
+    assert {r.score for r in quality_scores(docs, labelled.limit(0).select("doc_id", F.lit(1).alias("label"))).collect()} == {0.5}
+    assert {r.rate for r in mixing_rates(docs, labelled.limit(0), {"a": 1.0}).collect()} == {1.0}
+    with pytest.warns(UserWarning, match="zz"):
+        mixing_rates(docs, labelled, {"a": 0.25, "b": 0.25, "zz": 0.5})
