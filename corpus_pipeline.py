@@ -15,7 +15,7 @@ from cadenza.llm.mixing import mixed, mixing_rates
 from cadenza.llm.near_duplicates import near_duplicates
 from cadenza.llm.quality import quality_scores
 from cadenza.llm.sharding import shuffle_into_shards
-from cadenza.llm.tables import text_key, written
+from cadenza.llm.tables import order_id, text_key, written
 
 #: Documents go whose probability of good quality is below this.
 LEAST_QUALITY = 0.5
@@ -27,18 +27,28 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality_scores(docs, labelled).where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Rows as one column beside the keys that find them again, so that no name can clash."""
+    return docs.select(F.struct("*").alias("row"), order_id().alias("id"), text_key().alias("text_key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    extra = near_duplicates(docs, size=5, similarity=80).where(F.col("component_id") != F.col("doc_id"))
-    return docs.join(extra.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, once."""
+    found = near_duplicates(docs, size=5, similarity=80).select(order_id().alias("id"), "text_key", "doc_id", "component_id")
+    found = written(found, "near-duplicate-groups")
+    rest = keyed(docs).join(found.where("component_id != doc_id").select("id").distinct(), "id", "left_anti")
+    repeated = written(found.groupBy("id", "text_key").count().where("count > 1"), "repeated-rows")
+    if not repeated.isEmpty():
+        again = rest.join(repeated, ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"])
+        rest = rest.join(repeated, ["id", "text_key"], "left_anti").unionByName(again)
+    return rest.select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are phrases of benchmark items."""
     found = contamination(docs, table(spark, sf_dir, "benchmark"))
-    bad = found.where("n_hit > 0 and 20 * n_hit >= n_words").select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key").distinct()
-    keyed = docs.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "text_key": text_key()})
-    return keyed.join(bad, ["id", "text_key"], "left_anti").select(docs.columns)
+    bad = found.where("n_hit > 0 and 20 * n_hit >= n_words").select(order_id().alias("id"), "text_key").distinct()
+    return keyed(docs).join(bad, ["id", "text_key"], "left_anti").select("row.*")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
