@@ -5,12 +5,14 @@ the smallest hash among the word runs of half its length, so equal windows have
 equal anchors, and neighbouring windows mostly share theirs: they form a span,
 about a thirteenth as many as windows.
 
-Most windows occur once. A count-min sketch over the spans' anchors, merged from
-all partitions, never says less than how often a window occurs, so what it counts
-once is left out and nothing repeated is lost. The other spans are grouped
-exactly. A span that an earlier document has too is a repeat as a whole. Only
-where an anchor has several different spans, around the edges of copied
-passages, are single windows grouped.
+Most windows occur once. Every task counts the anchors of its texts in a
+count-min sketch, and the sketches are merged by cell. Only cells that were used
+are stored, and they are spread over the cluster by number, so the sketch grows
+with the corpus and nobody holds it whole. A cell never says less than how often
+a window occurs, so spans whose cell counts one text are left out and nothing
+repeated is lost. The other spans are grouped exactly. A span that an earlier
+document has too is a repeat as a whole. Only where an anchor has several
+different spans, around the edges of copied passages, are single windows grouped.
 """
 
 from __future__ import annotations
@@ -22,14 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.sketches import SKETCH_COLUMNS, CountSketch, column_cells, in_cells, marked, merged_cells
+from cadenza.llm.sketches import column_cells, in_cells
 from cadenza.llm.tables import order_id, text_key, written
 from cadenza.llm.words import WordHasher, Words, mix64, slices
 
-#: log2 of the cells of the anchor sketch (tasks get a bit of each: 2 MB).
-SKETCH_BITS = 24
-#: The same for sketches of what is already known to repeat (512 KB each).
-REPEAT_BITS = 22
+#: log2 of the cells of the anchor sketch: five for each span of 100 TB of text.
+SKETCH_BITS = 44
+#: Used cells that a task counts before it hands them on (16 MB).
+TASK_CELLS = 1 << 20
+#: log2 of the cells that tell which texts take part in a join (512 KB).
+TEXT_BITS = 22
 
 
 class Spans:
@@ -51,7 +55,7 @@ class Spans:
         self.at, self.text = at[whole], text[whole]
         self.left, self.right = runs[whole], runs[whole + half]
         # The smallest hashes lie close together; scrambled, they fill the sketch evenly.
-        anchors = mix64(least[whole])
+        anchors = mix64(least[whole]) >> np.uint64(64 - SKETCH_BITS)
         new = np.ones(len(whole), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (self.text[1:] != self.text[:-1])
         start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
@@ -62,32 +66,31 @@ class Spans:
 
 
 def _anchor_sketch(size: int) -> Callable:
+    """The used cells of a task's sketch, each with its count of texts."""
+
+    def counted(cells: list[np.ndarray]) -> pa.RecordBatch:
+        used, texts = np.unique(np.concatenate(cells), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(used.view(np.int64)), pa.array(texts, pa.int64())], ["anchor", "texts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, sketch = WordHasher(), CountSketch(SKETCH_BITS)
+        hasher, cells, waiting = WordHasher(), [], 0
         for batch in batches:
             for rows in slices(batch):
                 spans = Spans(hasher, hasher.words(rows.column("text")), size)
                 # Once for each text: what only one document repeats is not looked at.
-                own = mix64(spans.anchors + spans.text[spans.opens].astype(np.uint64))
-                sketch.add(spans.anchors[np.unique(own, return_index=True)[1]])
-        for part, cells in sketch.parts():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([cells])], ["part", "cells"])
+                own = mix64(spans.anchors + mix64(spans.text[spans.opens].astype(np.uint64)))
+                cells.append(spans.anchors[np.unique(own, return_index=True)[1]])
+                waiting += len(cells[-1])
+                if waiting >= TASK_CELLS:
+                    yield counted(cells)
+                    cells, waiting = [], 0
+        if waiting:
+            yield counted(cells)
 
     return run
 
 
-def _place(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Names a word position of a text."""
-    return mix64(keys.view(np.uint64) + mix64(at.astype(np.uint64)))
-
-
-def _name_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        places = _place(*(batch.column(c).to_numpy(zero_copy_only=False) for c in ("text_key", "at")))
-        yield pa.RecordBatch.from_arrays([pa.array(places.view(np.int64))], ["place"])
-
-
-def _repeated_spans(size: int, repeated) -> Callable:
+def _all_spans(size: int) -> Callable:
     names = ["anchor", "content_a", "content_b", "order", "text_key", "at", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,36 +98,36 @@ def _repeated_spans(size: int, repeated) -> Callable:
         for batch in batches:
             for rows in slices(batch):
                 spans = Spans(hasher, hasher.words(rows.column("text")), size)
-                take = np.flatnonzero(marked(repeated.value, spans.anchors))
-                first = spans.opens[take]
-                last = first + spans.lengths[take] - 1
+                first, lengths = spans.opens, spans.lengths
+                last = first + lengths - 1
                 text = spans.text[first]
                 order, keys = (rows.column(c).to_numpy(zero_copy_only=False)[text] for c in ("order", "text_key"))
                 at = spans.at[first] - spans.first[text]
                 # The first and the last window cover the span, so their hashes and its length name it.
-                content_a = mix64(spans.left[first] + mix64(spans.right[last] + spans.lengths[take].astype(np.uint64)))
+                content_a = mix64(spans.left[first] + mix64(spans.right[last] + lengths.astype(np.uint64)))
                 content_b = mix64(spans.right[first] + mix64(spans.left[last]))
-                columns = [c.view(np.int64) for c in (spans.anchors[take], content_a, content_b)] + [order, keys, at, spans.lengths[take]]
+                columns = [c.view(np.int64) for c in (spans.anchors, content_a, content_b)] + [order, keys, at, lengths]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     return run
 
 
-def _open_windows(size: int, places) -> Callable:
-    """All windows of the spans whose places the sketch has seen."""
+def _open_windows(size: int) -> Callable:
+    """All windows of the spans that start at the `places` of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             for rows in slices(batch):
-                spans = Spans(hasher, hasher.words(rows.column("text")), size)
-                text = spans.text[spans.opens]
-                keys = rows.column("text_key").to_numpy(zero_copy_only=False)
-                chosen = marked(places.value, _place(keys[text], spans.at[spans.opens] - spans.first[text]))
-                take = np.flatnonzero(np.repeat(chosen, spans.lengths))
+                words = hasher.words(rows.column("text"))
+                spans = Spans(hasher, words, size)
+                places = rows.column("places")
+                counts = places.value_lengths().to_numpy(zero_copy_only=False)
+                wanted = np.repeat(words.first[:-1], counts) + places.flatten().to_numpy(zero_copy_only=False)
+                take = np.flatnonzero(np.repeat(np.isin(spans.at[spans.opens], wanted), spans.lengths))
                 text = spans.text[take]
-                order = rows.column("order").to_numpy(zero_copy_only=False)[text]
-                columns = [spans.left[take].view(np.int64), spans.right[take].view(np.int64), order, keys[text], spans.at[take] - spans.first[text]]
+                order, keys = (rows.column(c).to_numpy(zero_copy_only=False)[text] for c in ("order", "text_key"))
+                columns = [spans.left[take].view(np.int64), spans.right[take].view(np.int64), order, keys, spans.at[take] - spans.first[text]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["left", "right", "order", "text_key", "at"])
 
     return run
@@ -161,10 +164,12 @@ def repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
     `docs` has order, text_key and text. A row stands for n windows, of which
     the first starts at word `at`.
     """
-    context = docs.sparkSession.sparkContext
-    repeated = context.broadcast(merged_cells(docs.mapInArrow(_anchor_sketch(size), SKETCH_COLUMNS), SKETCH_BITS, least=2))
+    sketch = docs.select("text").mapInArrow(_anchor_sketch(size), "anchor long, texts long")
+    repeated = written(sketch.groupBy("anchor").agg(F.sum("texts").alias("texts")).where("texts > 1").select("anchor"), "repeated-anchors")
     kinds = ", ".join(f"{c} long" for c in ("anchor", "content_a", "content_b", "order", "text_key", "at", "n"))
-    spans = written(docs.mapInArrow(_repeated_spans(size, repeated), kinds), "spans")
+    # Spans go to the part of the sketch that counted them; a common anchor's spans may be split.
+    spans = docs.mapInArrow(_all_spans(size), kinds).join(repeated.hint("shuffle_hash"), "anchor", "left_semi")
+    spans = written(spans, "spans")
     content = ["content_a", "content_b"]
     holders = written(spans.groupBy("anchor", *content).agg(F.min("order").alias("holder"), F.max("order").alias("last")), "holders")
     spans = spans.join(holders.select(*content, "holder"), content)
@@ -172,12 +177,13 @@ def repeated_windows(docs: DataFrame, size: int = 50) -> DataFrame:
     shared = holders.groupBy("anchor").agg(F.count(F.lit(1)).alias("spans"), F.min("holder").alias("holder"), F.max("last").alias("last"))
     edges = written(shared.where("spans > 1 and holder < last").select("anchor"), "edges-of-passages")
     to_check = spans.where(F.col("holder") == F.col("order")).join(edges, "anchor", "left_semi")
-    places = to_check.select("text_key", "at").mapInArrow(_name_places, "place long")
-    places = context.broadcast(column_cells(places, "place", REPEAT_BITS))
+    places = written(to_check.groupBy("order", "text_key").agg(F.collect_set("at").alias("places")), "places")
+    concerned = docs.sparkSession.sparkContext.broadcast(column_cells(places, "text_key", TEXT_BITS))
     kinds = "left long, right long, order long, text_key long, at long"
-    windows = written(docs.mapInArrow(_open_windows(size, places), kinds), "windows")
-    windows = in_cells(windows, "left", context.broadcast(column_cells(windows, "left", REPEAT_BITS, least=2)))
-    holders = written(windows.groupBy("left", "right").agg(F.min("order").alias("holder"), F.max("order").alias("last")).where("holder < last"), "window-holders")
+    texts = in_cells(docs.select("order", "text_key", "text"), "text_key", concerned).join(places, ["order", "text_key"])
+    windows = written(texts.mapInArrow(_open_windows(size), kinds), "windows")
+    holders = windows.groupBy("left", "right").agg(F.min("order").alias("holder"), F.max("order").alias("last"))
+    holders = written(holders.where("holder < last").drop("last"), "window-holders")
     single = windows.join(holders, ["left", "right"]).where(F.col("holder") < F.col("order"))
     return repeats.union(single.select("order", "text_key", "at", F.lit(1).cast("long")))
 
@@ -194,7 +200,7 @@ def without_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), order_id().alias("order"), text_key().alias("text_key"), "text")
     ranges = repeated_windows(docs, size).groupBy("order", "text_key").agg(F.collect_list(F.struct("at", "n")).alias("repeats"))
     ranges = written(ranges, "ranges")
-    changed = docs.sparkSession.sparkContext.broadcast(column_cells(ranges, "text_key", REPEAT_BITS))
+    changed = docs.sparkSession.sparkContext.broadcast(column_cells(ranges, "text_key", TEXT_BITS))
     # Only texts that lose words, and few others, are shuffled.
     marked = in_cells(docs, "text_key", changed).join(ranges, ["order", "text_key"], "left").select("doc_id", "text", "repeats")
     others = in_cells(docs, "text_key", changed, inside=False).select("doc_id", "text", F.lit(None).cast(marked.schema["repeats"].dataType).alias("repeats"))
