@@ -105,3 +105,22 @@ def dim_artists(staged_recordings: DataFrame, deduped: DataFrame, artist_attribu
             "primary_instrument",
         )
     )
+
+
+def row_changes(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """One row that counts what turns `stored` into `new`: n_added, n_removed, n_changed and n_same keys.
+
+    `key` is unique in both; its NULL is a key like any other. NULLs elsewhere equal each other.
+    """
+    rest = F.struct(*(c for c in new.columns if c != key))
+    missing = F.lit(None)
+    sides = stored.select(key, rest.alias("old"), missing.alias("new")).union(new.select(key, missing, rest))
+    pairs = sides.groupBy(key).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    old, now = F.col("old"), F.col("new")
+    both = old.isNotNull() & now.isNotNull()
+    return pairs.agg(
+        F.count_if(old.isNull()).alias("n_added"),
+        F.count_if(now.isNull()).alias("n_removed"),
+        F.count_if(both & (old != now)).alias("n_changed"),
+        F.count_if(both & (old == now)).alias("n_same"),
+    )

@@ -6,12 +6,17 @@ tables in `root` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.functions.storage import default_warehouse
 from cadenza.operators import canon, graph, index, metrics, similarity, sketches
 from cadenza.plans.layers import Songbook
-from cadenza.plans.tables import read_written, replace_table
+from cadenza.plans.tables import read_written, register_tables, replace_table
+
+DASHBOARD = "dashboard"
 
 
 def most_recorded(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -171,3 +176,38 @@ def key_by_era(spark: SparkSession, root: str) -> DataFrame:
     """Keys called at sessions by era of composition."""
     book = Songbook(spark, root)
     return metrics.key_by_era(book.dim_standards, book.slugged_calls)
+
+
+def publish_dashboard(
+    spark: SparkSession, root: str, k: int = 100, q: float = 0.25, era_k: int = 10, warehouse: str | None = None
+) -> DataFrame:
+    """Answer the seven repertoire questions in one run and publish the answers as tables.
+
+    Each question's full result can be read by its name, such as
+    dashboard.most_recorded. dashboard.answers holds all of them as (metric,
+    subject, detail, value) and is returned. Distinct recordings are worked out
+    once, so all answers describe the same state.
+    """
+    wh = warehouse or default_warehouse(spark, root)
+    book = Songbook(spark, root)
+    for name, layer in {"standards": book.dim_standards, "distinct_recordings": book.deduped}.items():
+        replace_table(layer, wh, DASHBOARD, name)
+    standards, recordings = (read_written(spark, wh, DASHBOARD, name) for name in ("standards", "distinct_recordings"))
+    none, decade = F.lit(""), F.format_string("%04d", F.col("decade"))
+    answers: dict[str, tuple[DataFrame, str, Column, str]] = {
+        "most_recorded": (metrics.most_recorded(standards, recordings, k), "slug", none, "n_recordings"),
+        "longevity_score": (metrics.longevity_score(standards, recordings), "slug", none, "score"),
+        "canon_vs_sessions": (metrics.canon_vs_sessions(standards, book.call_counts), "slug", none, "rank_diff"),
+        "composer_footprint": (metrics.composer_footprint(standards, recordings), "composer", decade, "share"),
+        "artist_overlap": (similarity.artist_overlap(recordings, k), "artist_a", F.col("artist_b"), "jaccard"),
+        "deep_cuts": (metrics.deep_cuts(recordings, q), "artist_id", none, "share"),
+        "repertoire_by_era": (metrics.repertoire_by_era(recordings, era_k), "slug", F.col("era"), "share"),
+    }
+    common = []
+    for name, (result, subject, detail, value) in answers.items():
+        replace_table(result, wh, DASHBOARD, name)
+        columns = F.lit(name).alias("metric"), F.col(subject).alias("subject"), detail.alias("detail"), F.col(value).cast("double").alias("value")
+        common.append(read_written(spark, wh, DASHBOARD, name).select(*columns))
+    replace_table(reduce(DataFrame.union, common), wh, DASHBOARD, "answers")
+    register_tables(spark, wh, DASHBOARD, [*answers, "answers"], DASHBOARD)
+    return read_written(spark, wh, DASHBOARD, "answers")

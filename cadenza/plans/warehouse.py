@@ -8,6 +8,9 @@ schema tests run against what was written.
 
 from __future__ import annotations
 
+import warnings
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,14 @@ from cadenza.functions.storage import default_warehouse, reliable_checkpoint
 from cadenza.operators import detail, index, matching, metrics, quality, search, staging, star
 from cadenza.plans import ingestion
 from cadenza.plans.layers import Songbook
-from cadenza.plans.tables import read_written, register_tables, replace_table
+from cadenza.plans.tables import has_table, read_written, register_tables, replace_table
 
 STAGING = "staging"
 MARTS = "marts"
+#: Where a new star is built and tested before it takes the stored one's place.
+NEXT = "marts_next"
+#: Key column of each star table.
+STAR_KEYS = {"dim_standards": "slug", "dim_artists": "artist_id", "dim_dates": "date_key", "fct_recordings": "recording_key"}
 #: Tables that build_warehouse writes, by namespace.
 WRITTEN = {
     "raw": ["standards", "recordings"],
@@ -106,12 +113,12 @@ def write_staging(book: Songbook, wh: str) -> DataFrame:
     return recordings
 
 
-def _write_star(book: Songbook, warehouse: str) -> dict[str, DataFrame]:
+def _write_star(book: Songbook, warehouse: str, namespace: str = MARTS) -> dict[str, DataFrame]:
     """Write the four star tables and return them read back."""
     spark = book.spark
     # The deduplicated recordings feed three of the four tables; write them once.
-    replace_table(book.deduped, warehouse, MARTS, "int_recordings")
-    deduped = read_written(spark, warehouse, MARTS, "int_recordings")
+    replace_table(book.deduped, warehouse, namespace, "int_recordings")
+    deduped = read_written(spark, warehouse, namespace, "int_recordings")
     tables = {
         "dim_standards": book.dim_standards,
         "dim_artists": star.dim_artists(book.staged_recordings, deduped, book.table("artist_attributes")),
@@ -119,8 +126,8 @@ def _write_star(book: Songbook, warehouse: str) -> dict[str, DataFrame]:
         "fct_recordings": star.fct_recordings(deduped),
     }
     for name, df in tables.items():
-        replace_table(df, warehouse, MARTS, name)
-    return {name: read_written(spark, warehouse, MARTS, name) for name in tables}
+        replace_table(df, warehouse, namespace, name)
+    return {name: read_written(spark, warehouse, namespace, name) for name in tables}
 
 
 def star_tests(star_tables: dict[str, DataFrame]) -> DataFrame:
@@ -181,6 +188,43 @@ def build_warehouse(
     return read_written(spark, wh, MARTS, "scorecard")
 
 
+def update_star(
+    spark: SparkSession,
+    root: str,
+    top_n: int | None = index.DEFAULT_TOP_N,
+    limit: int = search.DEFAULT_LIMIT,
+    run_ts=None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Bring the stored star up to date with the landed pages and searches.
+
+    Returns the number of added, removed, changed and equal rows of each star
+    table, which is also kept as marts.star_changes. Where no star is stored yet,
+    it is first built from the raw tables of `root`. The new star is complete
+    before it replaces the stored one, so an ingestion that fails or refuses
+    leaves that as it was; a run stopped while tables are replaced can be
+    repeated. Failing schema tests are in marts.star_tests and give a warning.
+    """
+    wh = warehouse or default_warehouse(spark, root)
+    landed = Songbook(spark, root)
+    if not all(has_table(spark, wh, MARTS, name) for name in STAR_KEYS):
+        _write_star(landed, wh)
+    standards, recordings = ingestion.ingest(landed, wh, top_n, limit, run_ts)
+    new = _write_star(Songbook(spark, root, {"standards": standards, "recordings": recordings}), wh, NEXT)
+    changes = [
+        star.row_changes(read_written(spark, wh, MARTS, name), new[name], key).select(F.lit(name).alias("table_name"), "*")
+        for name, key in STAR_KEYS.items()
+    ]
+    replace_table(reduce(DataFrame.union, changes).coalesce(1), wh, MARTS, "star_changes")
+    for name in ["int_recordings", *STAR_KEYS]:
+        replace_table(read_written(spark, wh, NEXT, name), wh, MARTS, name)
+    replace_table(star_tests({name: read_written(spark, wh, MARTS, name) for name in STAR_KEYS}), wh, MARTS, "star_tests")
+    failed = read_written(spark, wh, MARTS, "star_tests").filter(~F.col("passed")).select("test").collect()
+    if failed:
+        warnings.warn("failing tests of the updated star: " + ", ".join(r["test"] for r in failed), stacklevel=2)
+    return read_written(spark, wh, MARTS, "star_changes")
+
+
 def test_star_schema(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the star as build_star_schema does and report its schema tests."""
     wh = warehouse or default_warehouse(spark, root)
