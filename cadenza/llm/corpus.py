@@ -16,6 +16,7 @@ from cadenza.llm.byte_pairs import decode, encode, read_ranks
 from cadenza.llm.contamination import contamination
 from cadenza.llm.exact_copies import exact_copies
 from cadenza.llm.fill_middle import fill_in_middle, restore_order
+from cadenza.llm.licence_texts import licence_texts
 from cadenza.llm.licences import licence_matches
 from cadenza.llm.mixing import mixing_rates
 from cadenza.llm.near_duplicates import near_duplicates
@@ -75,8 +76,9 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Licences that documents state at any place."""
-    return licence_matches(table(spark, root, "documents"))
+    """Licences that documents state at any place, and whole licence texts that they hold."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return licence_matches(licence_texts(docs), beside=["licence_texts"])
 
 
 #: Wanted shares of words by language.

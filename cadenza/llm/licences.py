@@ -9,6 +9,7 @@ passage's size from both sides, so most templates are ruled out by size alone.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,9 @@ TEMPLATES = [*NOTICES.items(), *SENTENCES.items()]
 def word_pairs(text: Column) -> Column:
     """Pairs of neighbouring words in order, in lower case and without punctuation."""
     words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.filter(pairs, lambda p: p.isNotNull())
+    neighbours = lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.greatest(F.size(w), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    # The text is split once, as the words are an element here.
+    return F.filter(F.transform(F.array(words), neighbours)[0], lambda p: p.isNotNull())
 
 
 def bigrams(text: Column) -> Column:
@@ -67,15 +69,17 @@ def _telling_pairs(pairs: list[str], threshold: float) -> list[str]:
     return sorted(pairs, key=lambda p: (-len(p), p))[: lacking + 1]
 
 
-def licence_matches(docs: DataFrame, threshold: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+def licence_matches(
+    docs: DataFrame, threshold: float = 0.8, templates: list[tuple[str, str]] = TEMPLATES, beside: Sequence[str] = ()
+) -> DataFrame:
     """Licences that each document states, in a line, as its whole text or at any place.
 
     `docs` has doc_id and text. A passage states the licence it is most like. One
     within a line or across lines states none if it is as much like another one,
     since it may end before the word that tells them apart.
     Returns one row per input row: doc_id and licences (names with their best Dice
-    coefficients, sorted by name). Texts that are NULL, empty or match nothing have an
-    empty list.
+    coefficients, sorted by name), then the columns of `docs` named in `beside`.
+    Texts that are NULL, empty or match nothing have an empty list.
     """
     known = docs.sparkSession.createDataFrame(templates, "name string, template string")
     known = known.select("name", bigrams(F.col("template")).alias("pairs"), word_pairs(F.col("template")).alias("in_order")).collect()
@@ -99,4 +103,4 @@ def licence_matches(docs: DataFrame, threshold: float = 0.8, templates: list[tup
     last_of_name = lambda f: F.filter(f, lambda m, i: ~F.get(f, i + 1)["name"].eqNullSafe(m["name"]))
     found = F.transform(F.array(found), last_of_name)[0]
     none = F.array().cast("array<struct<name:string,dice:double>>")
-    return docs.select("doc_id", F.when(F.col("text").rlike(pattern), found).otherwise(none).alias("licences"))
+    return docs.select("doc_id", F.when(F.col("text").rlike(pattern), found).otherwise(none).alias("licences"), *beside)
