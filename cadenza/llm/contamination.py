@@ -159,15 +159,17 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds.values())], list(kinds))
 
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, size: int = 13, within: int | None = None) -> DataFrame:
     """Which words of each document belong to a phrase of a benchmark item.
 
     `docs` has doc_id and text, `items` item_id and text. A phrase is `size`
     consecutive words of an item, or all words of a shorter one. Returns one
     row per input row: doc_id, text_key, n_words, n_hit (words inside any
     occurrence of a phrase), items (sorted item ids as strings), and starts
-    (word positions of the occurrences). NULL and empty texts have no words and
-    no hits. Rows that repeat a doc_id are judged each by its own text.
+    (word positions of the occurrences). With `within`, near_items follows: items
+    without such a phrase that have one whose two rarest words stand at most so many
+    words apart, as in reworded or interrupted copies. NULL and empty texts have no
+    words and no hits. Rows that repeat a doc_id are judged each by its own text.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
     spark = docs.sparkSession
@@ -177,18 +179,18 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFram
     counted = written(docs.mapInArrow(_term_counts(wanted), "doc_id long, text_key long, n_words long, term long, n long"), "term-counts")
     counts = counted.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum("n").alias("n"))
     rarest = written(rarest_terms(phrases, counts), "rarest-terms")
-    starts = _starts(positional_index(docs, rarest.select("term")), rarest)
+    index = positional_index(docs, rarest.select("term"))
+    starts = _starts(index, rarest)
     starts = starts.groupBy(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key").agg(F.collect_list(F.struct("phrase", "length", "start")).alias("starts"))
     texts = docs.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(starts, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
     kinds = "doc_id long, text_key long, n_hit long, phrases array<long>, starts array<long>"
     hits = written(texts.select("doc_id", "text_key", "text", "starts").mapInArrow(_confirm, kinds), "hits")
     named = hits.select("doc_id", "text_key", F.explode(F.array_distinct("phrases")).alias("phrase"))
-    named = named.join(phrases.select("phrase", F.col("item_id").cast("string").alias("item")).distinct(), "phrase")
-    named = named.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    named = _items_of(named, phrases, "items")
     totals = counted.where(F.col("n_words").isNotNull()).select("doc_id", "text_key", "n_words").alias("t")
     same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.text_key") == F.col(f"{b}.text_key"))
     found = hits.drop("phrases").alias("h").join(named.alias("n"), same("h", "n")).select("h.*", "n.items")
-    return totals.join(found.alias("f"), same("t", "f"), "left").select(
+    found = totals.join(found.alias("f"), same("t", "f"), "left").select(
         "t.doc_id",
         "t.text_key",
         "t.n_words",
@@ -196,16 +198,32 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13) -> DataFram
         F.coalesce("f.items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("f.starts", F.array().cast("array<bigint>")).alias("starts"),
     )
+    if within is None:
+        return found
+    near = _items_of(terms_close_together(index, rarest, within), phrases, "near_items")
+    others = F.array_except(F.coalesce("n.near_items", F.array().cast("array<string>")), "t.items")
+    return found.alias("t").join(near.alias("n"), same("t", "n"), "left").select("t.*", others.alias("near_items"))
 
 
 def terms_close_together(index: DataFrame, rarest: DataFrame, within: int) -> DataFrame:
     """Documents that hold the two rarest terms of a phrase at most `within` words apart.
 
-    Finds reworded or interrupted copies that hold no exact phrase.
+    Finds reworded or interrupted copies that hold no exact phrase. A phrase whose
+    two rarest terms are one repeated word has no such matches.
     """
     first, second = (
-        index.join(rarest.where(F.col("rank") == rank), "term").select("phrase", "doc_id", "text_key", F.col("positions").alias(f"at_{rank}"))
+        index.join(rarest.where(F.col("rank") == rank), "term").select(
+            "phrase", F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key", F.col("term").alias(f"term_{rank}"), F.col("positions").alias(f"at_{rank}")
+        )
         for rank in (1, 2)
     )
-    close = F.exists("at_1", lambda p: F.exists("at_2", lambda q: F.abs(p - q) <= within))
-    return first.join(second, ["phrase", "doc_id", "text_key"]).where(close).select("phrase", "doc_id", "text_key").distinct()
+    around = F.flatten(F.transform("at_2", lambda q: F.sequence(q - within, q + within)))
+    close = (F.col("term_1") != F.col("term_2")) & F.arrays_overlap("at_1", around)
+    found = first.join(second, ["phrase", "id", "text_key"]).where(close)
+    return found.select("phrase", F.expr("nullif(id, -1)").alias("doc_id"), "text_key").distinct()
+
+
+def _items_of(found: DataFrame, phrases: DataFrame, name: str) -> DataFrame:
+    """Sorted ids of the items that have the phrases found in each document."""
+    items = phrases.select("phrase", F.col("item_id").cast("string").alias("item")).distinct()
+    return found.join(items, "phrase").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("item")).alias(name))

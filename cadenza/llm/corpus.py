@@ -42,8 +42,11 @@ def copied_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents of which a twentieth or more are 13-word phrases of benchmark items."""
-    found = contamination(table(spark, root, "documents"), table(spark, root, "benchmark"), size=13)
+    """Documents of which a twentieth or more are 13-word phrases of benchmark items.
+
+    Items that a document only comes near to, by two rare words of a phrase, are listed apart.
+    """
+    found = contamination(table(spark, root, "documents"), table(spark, root, "benchmark"), size=13, within=13)
     return found.select(
         "doc_id",
         "n_words",
@@ -51,6 +54,7 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        "near_items",
     )
 
 

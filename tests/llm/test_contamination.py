@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -60,6 +61,41 @@ def test_terms_close_together(spark):
     assert [r.doc_id for r in terms_close_together(index, rarest, 5).collect()] == [1]
 
 
+def near_by_brute_force(docs, items, size, within):
+    """Items of which some phrase has its two rarest words close together, but no phrase as a whole."""
+    counts = Counter(word for _, text in docs for word in split(text))
+    exact = {key: found for key, _, _, found in ((i, *brute_force([row], items, size)[0][1:]) for i, row in enumerate(docs))}
+    near = [set() for _ in docs]
+    for item, text in items:
+        words = split(text)
+        for at in range(max(1, len(words) - size + 1) if words else 0):
+            phrase = words[at : at + size]
+            if len(phrase) < 2 or not all(counts[w] for w in phrase):
+                continue
+            first, second = (phrase[i] for i in sorted(range(len(phrase)), key=lambda i: (counts[phrase[i]], i))[:2])
+            for row, (_, text) in enumerate(docs):
+                own = split(text)
+                places = [[i for i, w in enumerate(own) if w == term] for term in (first, second)]
+                if first != second and any(abs(p - q) <= within for p in places[0] for q in places[1]):
+                    near[row].add(str(item))
+    return [sorted(found - set(exact[row])) for row, found in enumerate(near)]
+
+
+def test_near_items_equal_brute_force(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([1, 2, 6, 9])))) for i in range(12)] + [(12, "w1 w1"), (13, None)]
+    docs = [(i, " ".join(rng.choices(words, k=40))) for i in range(40)] + [(40, None), (41, items[2][1]), (None, "w5 w6 w7 " + items[3][1])]
+    # An interrupted copy of an item, made up for the test.
+    docs.append((43, " so ".join(items[4][1].split())))
+    found = contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), 6, within=4
+    )
+    expected = near_by_brute_force(docs, items, 6, 4)
+    assert {r.doc_id: r.near_items for r in found.collect()} == {doc_id: near for (doc_id, _), near in zip(docs, expected)}
+    assert any(expected)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
