@@ -1,17 +1,20 @@
 """Whole licence texts inside documents, by Dice coefficient over word bigrams.
 
-Each licence has some anchors, bigrams that occur once in it and are long, thus
-rare elsewhere. A passage that is similar enough holds a known number of them.
-So most documents are ruled out by a count of anchors. In the others, an anchor
+A passage that is similar enough to a licence has a known number of its long words,
+so most documents are ruled out by their words alone. Each licence also has some
+anchors, bigrams that occur once in it and are long, thus rare elsewhere. An anchor
 tells where the licence would start; the passage of the licence's length there is
-compared with the whole licence.
+compared with the whole licence, if enough anchors stand together.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
+from functools import reduce
 from importlib import resources
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.licences import word_pairs
 
+#: Letters of a word that counts as long.
+LONG_WORD = 7
 PASSAGES = "array<struct<dice:double,name:string,start:int,n:int>>"
 
 
@@ -29,6 +34,9 @@ class Licence(NamedTuple):
     anchors: dict[str, int]
     #: Anchors that every matching passage holds at least.
     needed: int
+    #: Long words, and how many of them every matching passage has at least.
+    words: list[str]
+    least_words: int
 
 
 def shipped_texts() -> list[tuple[str, str]]:
@@ -37,6 +45,18 @@ def shipped_texts() -> list[tuple[str, str]]:
     return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt"))
 
 
+def _long_words(pairs: Iterable[str], lacking: int) -> tuple[list[str], int]:
+    """Long words of distinct bigrams, and how many of them are left at least if some bigrams are lacking."""
+    own = [{w for w in pair.split(" ") if len(w) >= LONG_WORD} for pair in pairs]
+    uses = Counter(w for words in own for w in words)
+    left, least = sum(map(bool, own)) - lacking, 0
+    for _, n in uses.most_common():
+        if left <= 0:
+            break
+        left, least = left - n, least + 1
+    return sorted(uses), least
+
+
 def _licence(name: str, pairs: list[str], threshold: float) -> Licence:
     """A match shares threshold / (2 - threshold) of the distinct bigrams, so it may lack the rest."""
     counts = Counter(pairs)
@@ -45,7 +65,7 @@ def _licence(name: str, pairs: list[str], threshold: float) -> Licence:
     chosen = set(once[: lacking + lacking // 2 + 1])
     if len(chosen) <= lacking:
         raise ValueError(f"the text of {name} repeats itself too much to be found at this threshold")
-    return Licence(name, pairs, {p: at for at, p in enumerate(pairs) if p in chosen}, len(chosen) - lacking)
+    return Licence(name, pairs, {p: at for at, p in enumerate(pairs) if p in chosen}, len(chosen) - lacking, *_long_words(counts, lacking))
 
 
 def _constant(values, kind: str) -> Column:
@@ -86,6 +106,14 @@ def _best_of_overlapping(passages: Column) -> Column:
     return F.filter(passages, lambda p: ~F.exists(passages, lambda q: beaten(p, q)))
 
 
+def _worded_like(known: list[Licence], text: Column) -> Column:
+    """Whether a text has enough long words of any licence."""
+    every = _constant(sorted({w for licence in known for w in licence.words}), "string")
+    own = F.array_intersect(F.split(F.lower(text), "[^a-z0-9]+"), every)
+    enough = lambda own: reduce(or_, (F.size(F.array_intersect(_constant(t.words, "string"), own)) >= t.least_words for t in known), F.lit(False))
+    return F.transform(F.array(own), enough)[0]
+
+
 def licence_texts(docs: DataFrame, threshold: float = 0.8, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """Add `licence_texts`: the whole licences that each text holds, in order.
 
@@ -110,6 +138,6 @@ def licence_texts(docs: DataFrame, threshold: float = 0.8, texts: list[tuple[str
 
     entry = lambda p: F.struct(p["name"].alias("name"), p["dice"].alias("dice"), p["start"].alias("start"), (p["n"] + 1).alias("n_words"))
     in_order = lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0)
-    held = F.transform(F.array(word_pairs(F.coalesce("text", F.lit("")))), found)[0]
+    held = F.when(_worded_like(known, F.col("text")), F.transform(F.array(word_pairs(F.col("text"))), found)[0])
     held = F.transform(F.array_sort(F.coalesce(held, F.array().cast(PASSAGES)), in_order), entry)
     return docs.withColumn("licence_texts", held)
