@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.ranking import distributed_rank
 from cadenza.functions.storage import reliable_checkpoint
-from cadenza.operators.similarity import pairs_sharing_at_least, repertoires
+from cadenza.operators.similarity import repertoires, sharing_links
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -45,10 +45,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def artist_components(recordings: DataFrame, min_shared: int = 2) -> DataFrame:
     """Communities of artists linked by sharing at least `min_shared` standards."""
-    rep = repertoires(recordings)
+    rep = reliable_checkpoint(repertoires(recordings))
     nodes = rep.select(F.col("artist_id").alias("id")).distinct()
-    links = pairs_sharing_at_least(rep, min_shared).select(F.col("artist_a").alias("src"), F.col("artist_b").alias("dst"))
-    labels = connected_components(nodes, links)
+    labels = connected_components(nodes, sharing_links(rep, min_shared))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("artist_id"), F.col("label").alias("component_id"), "component_size"

@@ -12,6 +12,8 @@ and each candidate is then verified exactly with array intersection.
 
 from __future__ import annotations
 
+from math import comb
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from cadenza.functions.storage import reliable_checkpoint
 #: Repertoires whose overlaps with all others are counted to find a threshold.
 LARGEST_REPERTOIRES = 20
 
+#: Artists with more sets of shared standards than this are compared by counting.
+MOST_SETS = 500
+
 
 def repertoires(recordings: DataFrame) -> DataFrame:
     """Distinct (artist_id, standard_slug) pairs of the recordings fact."""
@@ -69,12 +74,49 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def pairs_sharing_at_least(rep: DataFrame, t: int, ordered: DataFrame | None = None, sets: DataFrame | None = None) -> DataFrame:
+def pairs_sharing_at_least(rep: DataFrame, t: int) -> DataFrame:
     """All artist pairs sharing at least `t` standards, with exact counts."""
-    ordered = ordered if ordered is not None else ordered_repertoires(rep)
-    sets = sets if sets is not None else repertoire_sets(rep)
-    candidates = candidate_pairs(ordered.filter(F.col("size") >= t), F.col("size") - t + 1)
-    return verify_pairs(candidates, sets).filter(F.col("shared") >= t)
+    sizes = rep.groupBy("artist_id").agg(F.count(F.lit(1)).cast("int").alias("size")).filter(F.col("size") >= t)
+    able = rep.join(sizes.select("artist_id"), "artist_id")
+    a, b = (able.select("standard_slug", F.col("artist_id").alias(f"artist_{side}")) for side in "ab")
+    met = a.join(b, "standard_slug").filter(F.col("artist_a") < F.col("artist_b"))
+    shared = met.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("shared")).filter(F.col("shared") >= t)
+    size_a, size_b = (sizes.select(F.col("artist_id").alias(f"artist_{side}"), F.col("size").alias(f"size_{side}")) for side in "ab")
+    return shared.join(size_a, "artist_a").join(size_b, "artist_b").select("artist_a", "artist_b", "shared", "size_a", "size_b")
+
+
+def sharing_links(rep: DataFrame, t: int, most_sets: int = MOST_SETS) -> DataFrame:
+    """Links (src, dst) that connect all artists sharing at least `t` standards, directly or through others.
+
+    Everyone who recorded the same `t` standards is linked to one of them, not to each
+    other, so a standard that all record adds one link per artist. The few repertoires
+    with more than `most_sets` sets of `t` standards are compared with all others by
+    counting what they share.
+    """
+    known = rep.groupBy("standard_slug").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") > 1)
+    common = rep.join(known.select("standard_slug"), "standard_slug")
+    sizes = common.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= t)
+    sized = reliable_checkpoint(common.join(sizes, "artist_id"))
+    largest = t
+    while t > 1 and comb(largest + 1, t) <= most_sets:
+        largest += 1
+    is_small = F.lit(True) if t <= 1 else F.col("size") <= largest
+    small = sized.filter(is_small).select("artist_id", "standard_slug")
+    sets = small.select("artist_id", F.col("standard_slug").alias("last"), F.array("standard_slug").alias("together"))
+    for _ in range(t - 1):
+        sets = sets.join(small, "artist_id").filter(F.col("standard_slug") > F.col("last")).select(
+            "artist_id", F.col("standard_slug").alias("last"), F.concat("together", F.array("standard_slug")).alias("together")
+        )
+    first = sets.groupBy("together").agg(F.min("artist_id").alias("src"), F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    linked = sets.join(first, "together").select("src", F.col("artist_id").alias("dst"))
+    large = sized.filter(~is_small).select(F.col("artist_id").alias("src"), "standard_slug")
+    counted = (
+        large.join(sized.select(F.col("artist_id").alias("dst"), "standard_slug"), "standard_slug")
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .filter(F.col("shared") >= t)
+    )
+    return linked.unionByName(counted.select("src", "dst")).filter(F.col("src") != F.col("dst")).distinct()
 
 
 def overlap_threshold(rep: DataFrame, k: int, n_largest: int = LARGEST_REPERTOIRES) -> int:

@@ -88,6 +88,32 @@ def test_artist_components_match_union_find(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("t", [1, 2, 3])
+@pytest.mark.parametrize("most_sets", [1, 10, 500])
+def test_sharing_links_connect_the_same_artists(spark, t, most_sets):
+    reps = make_repertoires(seed=8)
+    near = {a: {a} for a in reps}
+    for (a, b), (shared, _) in brute_pairs(reps).items():
+        if shared >= t and near[a] is not near[b]:
+            near[a] |= near[b]
+            for x in near[b]:
+                near[x] = near[a]
+    nodes = spark.createDataFrame([(a,) for a in reps], "id string")
+    links = similarity.sharing_links(similarity.repertoires(fact(spark, reps)), t, most_sets)
+    got = {r.id: r.label for r in graph.connected_components(nodes, links).collect()}
+    assert got == {a: min(near[a]) for a in reps}
+
+
+def test_artists_with_the_same_standards_are_not_all_linked_to_each_other(spark, monkeypatch):
+    reps = {f"ar{i:02d}": {"s1", "s2", f"own{i}"} for i in range(40)}
+    n_links = []
+    find = graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda nodes, edges: n_links.append(edges.count()) or find(nodes, edges))
+    got = graph.artist_components(fact(spark, reps)).collect()
+    assert {(r.component_id, r.component_size) for r in got} == {("ar00", 40)} and len(got) == 40
+    assert n_links == [39]
+
+
 def test_pagerank_matches_linear_solve(spark):
     rnd = random.Random(2)
     nodes = [f"t{i}" for i in range(12)]
