@@ -1,20 +1,21 @@
-"""Artist pairs with overlapping repertoires, without enumerating every pair.
-
-Joining artists on each shared standard is quadratic in the number of artists
-per standard, and a few standards are recorded by nearly everyone. These
-operators use prefix filtering (a standard technique of exact set-similarity
-joins, e.g. Vernica, Carey and Li, SIGMOD 2010): order standards globally from
-rarest to most common; a pair sharing at least `t` standards must share one
-among the first |R| - t + 1 standards of both repertoires. Candidate pairs are
-generated only from those prefixes, where the common standards rarely appear,
-and each candidate is then verified exactly with array intersection.
+"""Artist pairs with overlapping repertoires, and links that connect artists who share standards.
+
+A few artists record nearly every standard. No repertoire is therefore sent along
+with a pair unless the other one is of similar size: shared standards are counted
+where artists meet on them, among those artists only who can reach the threshold.
+
+Similar repertoires are found by prefix and position filtering (standard techniques
+of exact set-similarity joins, e.g. Xiao, Wang, Lin and Yu, WWW 2008): order standards
+globally from rarest to most common; the places of the rarest shared standard in both
+repertoires bound how many more can be shared. Few pairs pass, and each of those is
+then verified exactly with array intersection.
 """
 
 from __future__ import annotations
 
 from math import comb
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.storage import reliable_checkpoint
@@ -48,13 +49,27 @@ def repertoire_sets(rep: DataFrame) -> DataFrame:
     return rep.groupBy("artist_id").agg(F.collect_set("standard_slug").alias("r"))
 
 
-def candidate_pairs(ordered: DataFrame, prefix_len: Column) -> DataFrame:
-    """Pairs (artist_a < artist_b) sharing a standard within both prefixes;
-    `prefix_len` is evaluated per artist over `ordered`'s columns."""
-    prefixed = ordered.filter(F.col("ord") <= prefix_len).select("artist_id", "standard_slug")
-    a = prefixed.select(F.col("artist_id").alias("artist_a"), "standard_slug")
-    b = prefixed.select(F.col("artist_id").alias("artist_b"), "standard_slug")
-    return a.join(b, "standard_slug").filter(F.col("artist_a") < F.col("artist_b")).select("artist_a", "artist_b").distinct()
+def similar_candidates(ordered: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (artist_a < artist_b) that may have a Jaccard index of at least `threshold`.
+
+    Such a pair shares at least threshold / (1 + threshold) of both sizes together.
+    From its rarest shared standard on, it can share no more than what is left of
+    either repertoire, which also rules out repertoires of very different sizes.
+    """
+    # Rounding must not lose a pair that just reaches the threshold.
+    slack = 1e-9
+    left = F.col("size") - F.col("ord") + 1
+    prefixed = ordered.filter(left >= F.col("size") * threshold - slack).select("artist_id", "standard_slug", "size", left.alias("left"))
+    a, b = (
+        prefixed.select("standard_slug", *(F.col(c).alias(f"{c}_{side}") for c in ("artist_id", "size", "left"))) for side in "ab"
+    )
+    enough = F.least("left_a", "left_b") * (1 + threshold) >= (F.col("size_a") + F.col("size_b")) * threshold - slack
+    return (
+        a.join(b, "standard_slug")
+        .filter((F.col("artist_id_a") < F.col("artist_id_b")) & enough)
+        .select(F.col("artist_id_a").alias("artist_a"), F.col("artist_id_b").alias("artist_b"))
+        .distinct()
+    )
 
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,15 +168,13 @@ def artist_overlap(recordings: DataFrame, k: int = 100) -> DataFrame:
 def similar_artists(recordings: DataFrame, threshold: float = 0.5, min_standards: int = 5) -> DataFrame:
     """Artist pairs whose repertoires have Jaccard index >= threshold.
 
-    Prefix length per artist is |R| - ceil(threshold * |R|) + 1, which keeps
-    every qualifying pair; candidates are verified exactly, so the returned
-    Jaccard values are exact.
+    Candidates include every qualifying pair and are verified exactly, so the
+    returned Jaccard values are exact.
     """
-    rep = repertoires(recordings)
+    rep = reliable_checkpoint(repertoires(recordings))
     sizes = rep.groupBy("artist_id").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= min_standards)
     eligible = rep.join(sizes.select("artist_id"), "artist_id")
-    prefix = F.col("size") - F.ceil(F.col("size") * F.lit(threshold)) + 1
-    candidates = candidate_pairs(ordered_repertoires(eligible), prefix)
+    candidates = similar_candidates(ordered_repertoires(eligible), threshold)
     verified = verify_pairs(candidates, repertoire_sets(eligible))
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     return verified.select("artist_a", "artist_b", jaccard.alias("est_jaccard")).filter(

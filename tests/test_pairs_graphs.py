@@ -66,6 +66,17 @@ def test_similar_artists_is_exact(spark, threshold):
     assert all(abs(got[p] - expected[p]) < 1e-12 for p in expected)
 
 
+def test_unlike_sizes_are_never_compared_in_full(spark, monkeypatch):
+    reps = {f"ar{i:02d}": {f"s{i}-{j}" for j in range(5)} for i in range(20)}
+    reps["ar99"] = set().union(*reps.values())
+    reps["ar50"] = reps["ar00"] | {"s0-5"}
+    compared = []
+    verify = similarity.verify_pairs
+    monkeypatch.setattr(similarity, "verify_pairs", lambda pairs, sets: compared.extend(map(tuple, pairs.collect())) or verify(pairs, sets))
+    got = similarity.similar_artists(fact(spark, reps)).collect()
+    assert [(r.artist_a, r.artist_b) for r in got] == [("ar00", "ar50")] == compared
+
+
 def test_artist_components_match_union_find(spark):
     reps = make_repertoires(seed=5)
     parent = {a: a for a in reps}
