@@ -15,6 +15,9 @@ from cadenza.functions.text import epoch_micros, music_key, title_key
 
 LATE_AFTER_SECONDS = 2 * 3600
 
+#: Calls that one task sorts and groups by session, which bounds its memory.
+CALLS_PER_TASK = 200_000
+
 
 def unique_calls(session_calls: DataFrame, where: Column | None = None) -> DataFrame:
     """One row per call_id (repeat deliveries are identical copies).
@@ -33,10 +36,12 @@ def session_calls_once(session_calls: DataFrame, where: Column | None = None) ->
     Repeat deliveries are copies, so they share their session: removing them
     on (session_id, call_id) after one shuffle by session leaves the rows laid
     out for every per-session window and grouping that follows. A session is
-    one evening of calls, so no partition is dominated by one session.
+    one evening of calls, so no partition is dominated by one session. A longer
+    log gets more partitions, not larger ones.
     """
     rows = session_calls if where is None else session_calls.filter(where)
-    return rows.repartition("session_id").dropDuplicates(["session_id", "call_id"])
+    n = max(session_calls.count() // CALLS_PER_TASK + 1, session_calls.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n, "session_id").dropDuplicates(["session_id", "call_id"])
 
 
 def is_late(late_after_seconds: int = LATE_AFTER_SECONDS) -> Column:

@@ -43,6 +43,23 @@ def test_practice_list_of_one_evening(spark):
     assert found == {("ann", 1, "b", 2, 1), ("ann", 2, "c", 1, 1), ("bo", 1, "a", 1, 1)}
 
 
+def long_log(spark):
+    """500 made-up sessions of four calls, each delivered twice; a caller always calls the same tune."""
+    calls = spark.range(2000).selectExpr(
+        "id AS call_id", "id DIV 4 AS session_id", "concat('c', id % 4) AS caller", "concat('t', id % 4) AS slug",
+        "timestamp_seconds(id)::timestamp_ntz AS called_at",
+    )
+    return calls.unionByName(calls)
+
+
+def test_practice_list_of_a_long_log_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "CALLS_PER_TASK", 40)
+    calls = sessions.session_calls_once(long_log(spark))
+    assert calls.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 100
+    expected = {(f"c{i}", k + 1, f"t{j}", 500, 500) for i in range(4) for k, j in enumerate(j for j in range(4) if j != i)}
+    assert {tuple(r) for r in sessions.practice_list(calls).collect()} == expected
+
+
 def test_nested_hits_unfold_and_load_single_fields(spark, scratch_dir):
     for scale in ("sf0.01", "odd"):
         archive = ingestion.archive_search_hits(spark, data_dir(scale), warehouse=f"{scratch_dir}/{scale}")
