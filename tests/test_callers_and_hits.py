@@ -60,6 +60,13 @@ def test_practice_list_of_a_long_log_takes_more_tasks(spark, monkeypatch):
     assert {tuple(r) for r in sessions.practice_list(calls).collect()} == expected
 
 
+def test_transitions_of_a_long_log_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "CALLS_PER_TASK", 40)
+    calls = sessions.session_calls_once(long_log(spark), F.col("slug") != "t1")
+    assert calls.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 75
+    assert {tuple(r) for r in sessions.tune_transitions(calls).collect()} == {("t0", "t2", 500, 500), ("t2", "t3", 500, 500)}
+
+
 def test_nested_hits_unfold_and_load_single_fields(spark, scratch_dir):
     for scale in ("sf0.01", "odd"):
         archive = ingestion.archive_search_hits(spark, data_dir(scale), warehouse=f"{scratch_dir}/{scale}")
