@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from cadenza.functions.storage import qualified_path
 from cadenza.sources.tables import SCHEMAS, schema, table_path
 
+#: File partitions that one task reads: Spark puts only about 30 small files in each, and every task reports to the driver.
+PARTITIONS_PER_TASK = 32
+
 MANIFEST_SCHEMA = schema("url STRING, status INT, fetched_at TIMESTAMP_NTZ, file STRING")
 
 
@@ -50,7 +53,8 @@ def page_files(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame
     """
     folder = qualified_path(spark, f"{root.rstrip('/')}/pages")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    files = files.select(F.expr(f"substring(path, {len(folder) + 2})").alias("file"), "content")
+    n = max(files.rdd.getNumPartitions() // PARTITIONS_PER_TASK, spark.sparkContext.defaultParallelism)
+    files = files.coalesce(n).select(F.expr(f"substring(path, {len(folder) + 2})").alias("file"), "content")
     unseen = manifest.filter(F.col("file").isNotNull()).select("file").distinct().join(files.select("file"), "file", "left_anti")
     return files.unionByName(unseen.mapInArrow(_empty_ones(folder), "file string").withColumn("content", F.lit(b"")))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from cadenza.plans import ingestion
 from cadenza.plans.tables import read_written
 from cadenza.sources.pages import MANIFEST_SCHEMA, page_files, read_manifest, unmatched_files
@@ -39,3 +41,18 @@ def test_report_does_not_load_the_files(spark, scratch_dir):
     report = unmatched_files(manifest, page_files(spark, scratch_dir, manifest))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<path:string>" in plan and "content:binary" not in plan
+
+
+def test_one_task_reads_many_small_files(spark, scratch_dir):
+    n = 4 * spark.sparkContext.defaultParallelism
+    names = [f"{i}.htm" for i in range(n)]
+    save(spark, scratch_dir, {name: b"x" for name in names}, [(name, name) for name in names])
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    # Every file is a partition of its own then, as about 30 small ones are by default.
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+    try:
+        files = page_files(spark, scratch_dir, read_manifest(spark, scratch_dir)).select("file", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    assert sorted(r.file for r in files) == sorted(names)
+    assert len({r.task for r in files}) <= n // 4
